@@ -128,7 +128,7 @@ def null_aware_tuple(cols: Iterable[str | Column]) -> Column:
     """A struct that tells tuples apart even when they hold NULLs in different positions.
 
     Hashes skip NULL fields, so ``(NULL, 'a')`` and ``('a', NULL)`` would collide; pairing each
-    value with its NULL flag keeps them apart for sketches such as ``approx_count_distinct``.
+    value with its NULL flag keeps them apart for hash-based sketches.
     """
     fields = []
     for i, c in enumerate(cols):

@@ -18,7 +18,7 @@ from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, dif
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
 from salescope.operators.filters import scope_sales
-from salescope.operators.measures import measure_types, sum_type
+from salescope.operators.measures import approx_distinct, measure_types, sum_type
 from salescope.plans.scope import ALL_TERRITORIES, CATEGORIES, CREDIT_NOTE, DEFAULT_SCOPE, SALE, Scope, Star
 
 
@@ -62,7 +62,7 @@ def profile_table(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     )
 
 
-def profile_table_approx(df: DataFrame, columns: Iterable[str] | None = None, rsd: float = 0.01) -> DataFrame:
+def profile_table_approx(df: DataFrame, columns: Iterable[str] | None = None, lg_k: int = 14) -> DataFrame:
     """The column profile with HyperLogLog++ distinct estimates and exact row and NULL counts.
 
     Each task keeps one sketch per column and only the sketches are shuffled, so the cost does
@@ -72,7 +72,7 @@ def profile_table_approx(df: DataFrame, columns: Iterable[str] | None = None, rs
     return _unpivot(df, columns).groupBy("columna").agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if(F.col("valor").isNull()).alias("nulos"),
-        F.approx_count_distinct("valor", rsd).cast("double").alias("distintos_aprox"),
+        approx_distinct(F.col("valor"), lg_k).alias("distintos_aprox"),
     )
 
 

@@ -78,13 +78,25 @@ def count_grain(df: DataFrame, grain: Sequence[str]) -> DataFrame:
     return distinct_grain(df, grain).agg(F.count(F.lit(1)).alias("total_filas"))
 
 
-def approx_count_grain(df: DataFrame, grain: Sequence[str], rsd: float = 0.005) -> DataFrame:
-    """One row, ``total_filas_aprox``: a HyperLogLog++ estimate of the distinct grain tuples.
+def approx_distinct(value: Column, lg_k: int = 16) -> Column:
+    """HyperLogLog estimate of the distinct values of a column, as a double.
 
-    Each task builds a sketch and only the sketches are merged, so no tuple is shuffled.
+    Each task builds one compact sketch per group and only the sketches are merged, so no
+    value is shuffled. ``lg_k`` sets the sketch size: the relative standard error is about
+    ``1.04 / 2 ** (lg_k / 2)`` (0.4 % at 16), and small counts are nearly exact.
     """
-    est = F.approx_count_distinct(null_aware_tuple(grain), rsd)
-    return df.agg(est.cast("double").alias("total_filas_aprox"))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)).cast("double"), F.lit(0.0))
+
+
+def tuple_hash(cols: Sequence[str]) -> Column:
+    """A 64-bit hash of a tuple that tells NULLs in different positions apart."""
+    return F.xxhash64(null_aware_tuple(cols))
+
+
+def approx_count_grain(df: DataFrame, grain: Sequence[str], lg_k: int = 16) -> DataFrame:
+    """One row, ``total_filas_aprox``: a sketch estimate of the distinct grain tuples, 0 when
+    empty. Tuples are hashed to 64 bits first (NULL a value) and sketched map-side."""
+    return df.agg(approx_distinct(tuple_hash(grain), lg_k).alias("total_filas_aprox"))
 
 
 def discount_breakdown(df: DataFrame, grain: Sequence[str]) -> DataFrame:

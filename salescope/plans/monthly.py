@@ -18,6 +18,7 @@ from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
 from salescope.operators.filters import filter_commercial, filter_date_range, scope_sales
 from salescope.operators.measures import (
     EXTENDED_MEASURES,
+    approx_distinct,
     customer_material_month as _customer_material_month,
     discount_breakdown,
     extended_measures,
@@ -168,15 +169,14 @@ def active_customers_monthly(sales: DataFrame, scope: Scope = DEFAULT_SCOPE.with
 
 
 def active_customers_monthly_approx(
-    sales: DataFrame, scope: Scope = DEFAULT_SCOPE.with_(movements="sales"), rsd: float = 0.01
+    sales: DataFrame, scope: Scope = DEFAULT_SCOPE.with_(movements="sales"), lg_k: int = 14
 ) -> DataFrame:
-    """A HyperLogLog++ estimate of the distinct buying customers per month and gerencia.
+    """A HyperLogLog estimate of the distinct buying customers per month and gerencia.
 
     No customer id is shuffled: each task sends one sketch per group.
     """
     lines = scope_sales(sales, scope)
-    est = F.approx_count_distinct("cliente_id", rsd).cast("double")
-    return lines.groupBy(*calendar(), "gerencia").agg(est.alias("clientes_aprox"))
+    return lines.groupBy(*calendar(), "gerencia").agg(approx_distinct(F.col("cliente_id"), lg_k).alias("clientes_aprox"))
 
 
 def porte_comparison(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

@@ -120,9 +120,9 @@ def monthly_grain_size(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return count_grain(_monthly_enriched(star, scope, []), MONTHLY_KEYS)
 
 
-def monthly_grain_size_approx(star: Star, scope: Scope = DEFAULT_SCOPE, rsd: float = 0.005) -> DataFrame:
+def monthly_grain_size_approx(star: Star, scope: Scope = DEFAULT_SCOPE, lg_k: int = 16) -> DataFrame:
     """A sketch-based estimate of :func:`monthly_grain_size` for very wide scopes."""
-    return approx_count_grain(_monthly_enriched(star, scope, []), MONTHLY_KEYS, rsd)
+    return approx_count_grain(_monthly_enriched(star, scope, []), MONTHLY_KEYS, lg_k)
 
 
 def daily_grain_size(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
