@@ -78,6 +78,18 @@ def is_bounded(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def are_bounded(dfs: Sequence[DataFrame], max_rows: int) -> list[bool]:
+    """:func:`is_bounded` for several DataFrames in one Spark job."""
+    if not dfs:
+        return []
+    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
+    union = tagged[0]
+    for t in tagged[1:]:
+        union = union.unionAll(t)
+    counts = {r["_i"]: r["count"] for r in union.groupBy("_i").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(dfs))]
+
+
 def broadcast_if_bounded(df: DataFrame, bound_by: DataFrame | None = None, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when a bounded count proves it small.
 
@@ -195,7 +207,7 @@ def enrich_weighted(
 
     # A profile has no more rows than its master, so the master's row count bounds it.
     limit = broadcast_max_rows(lines)
-    bounded = [is_bounded(size, limit) for size in sizes]
+    bounded = are_bounded(sizes, limit)
     if all(bounded):
         # Every profile is broadcast: the fact is streamed once through hash joins and the
         # caller's aggregation does the map-side combine.
