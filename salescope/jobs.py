@@ -37,6 +37,11 @@ def brand_pack_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.brand_pack_monthly(load_star(spark, tables_dir), DEFAULT_SCOPE)
 
 
+def brand_pack_monthly_current_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly brand/pack report with each customer's current master row, so no line repeats."""
+    return reports.brand_pack_monthly(load_star(spark, tables_dir), DEFAULT_SCOPE, customer_rows="latest")
+
+
 def monthly_grain_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the monthly brand/pack report."""
     return reports.monthly_grain_size(load_star(spark, tables_dir), DEFAULT_SCOPE)

@@ -18,7 +18,7 @@ from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, dif
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
 from salescope.operators.filters import scope_sales
-from salescope.operators.measures import approx_distinct, measure_types, sum_type
+from salescope.operators.measures import approx_distinct, measure_types, sum_type, tuple_hash
 from salescope.plans.scope import ALL_TERRITORIES, CATEGORIES, CREDIT_NOTE, DEFAULT_SCOPE, SALE, Scope, Star
 
 
@@ -108,8 +108,16 @@ def customer_snapshot_audit(customers: DataFrame) -> DataFrame:
 
 
 def exact_repeat_lines(sales: DataFrame) -> DataFrame:
-    """Fact rows occurring more than once with every column equal (NULL equal to NULL)."""
-    whole = sales.groupBy(*[q(c) for c in sales.columns]).agg(F.count(F.lit(1)).alias("copias"))
+    """Fact rows occurring more than once with every column equal (NULL equal to NULL).
+
+    Whole rows are first counted by a 64-bit hash, which shuffles a few bytes per row instead of
+    the row; only rows whose hash repeats are then grouped on every column, so the result is
+    exact and hash collisions cannot create or merge copies.
+    """
+    row_hash = tuple_hash(sales.columns).alias("_h")
+    repeated = sales.select(row_hash).groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    candidates = sales.withColumn("_h", tuple_hash(sales.columns)).join(repeated.select("_h"), "_h", "left_semi")
+    whole = candidates.groupBy(*[q(c) for c in sales.columns]).agg(F.count(F.lit(1)).alias("copias"))
     return whole.where(F.col("copias") > 1).select("numero_documento_venta", "posicion_venta", "fecha_carga", "copias")
 
 

@@ -84,6 +84,24 @@ def _monthly_fact_keys() -> list:
     ]
 
 
+def customers_as(star: Star, mode: str) -> Star:
+    """The star with its customer master reduced to one row per customer.
+
+    ``"snapshots"`` keeps every snapshot row, as the reports' joins do by default (each one
+    repeats a line); ``"latest"`` keeps each customer's current row; a ``yyyymm`` string keeps
+    that month's snapshot, de-duplicated.
+    """
+    if mode == "snapshots":
+        return star
+    columns = ["direccion", "gerencia", "centro", "unidad_negocio_revenue_volumen_meta", "mes"]
+    if mode == "latest":
+        reduced = current_customer_rows(star.customers, columns)
+    else:
+        snapshot = star.customers.where(F.col("mes") == F.lit(mode))
+        reduced = current_customer_rows(snapshot, columns)
+    return Star(sales=star.sales, customers=reduced, materials=star.materials, skus=star.skus)
+
+
 def _monthly_enriched(star: Star, scope: Scope, measures: Sequence[str]) -> DataFrame:
     lines = scope_sales(star.sales, scope)
     return enrich_weighted(
@@ -102,13 +120,18 @@ def with_prices(totals: DataFrame) -> DataFrame:
     return totals.select("*", *price_columns())
 
 
-def brand_pack_monthly(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def brand_pack_monthly(star: Star, scope: Scope = DEFAULT_SCOPE, customer_rows: str = "snapshots") -> DataFrame:
     """The monthly brand/pack report: 18 keys, seven sums and three per-case prices.
 
     Lines are scoped, joined to the customer (centre, business unit), material (SKU name) and
     revenue-SKU (brand, pack, groupings, premium, multipack) masters with left joins and no
     month condition, then summed. Credit notes stay as their own negative rows.
+
+    With the default ``customer_rows="snapshots"`` every customer snapshot row repeats a line,
+    so sums count a customer's lines once per snapshot; ``"latest"`` or a ``yyyymm`` month joins
+    one row per customer instead (see :func:`customers_as`).
     """
+    star = customers_as(star, customer_rows)
     types = measure_types(star.sales, CORE_COLUMNS)
     enriched = _monthly_enriched(star, scope, CORE_COLUMNS)
     totals = sum_measures(enriched, MONTHLY_KEYS, CORE_MEASURES, types, weight=enrich.WEIGHT)
