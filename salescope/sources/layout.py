@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salescope.functions.columns import month_key, q
+from salescope.operators.enrich import broadcast_if_bounded
 from salescope.operators.measures import sum_type
 
 MONTH = "mes"
@@ -23,11 +24,11 @@ def write_monthly_sales(sales: DataFrame, path: str, mode: str = "overwrite") ->
     """Write the fact partitioned by ``mes``, replacing only the months ``sales`` holds.
 
     ``sales`` must hold whole months: a month it touches is replaced by what it carries. Rows are
-    clustered by month before writing so each task writes few files per month.
+    rebalanced by month before writing: each task writes few month folders, and adaptive
+    execution splits a month too large for one task instead of sending it to one writer.
     """
     (
-        sales.repartition(q(MONTH))
-        .sortWithinPartitions(q(MONTH))
+        sales.hint("rebalance", MONTH)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(MONTH)
@@ -92,9 +93,9 @@ def extract_reconciliation(sales: DataFrame, extract: DataFrame) -> DataFrame:
         F.sum("gsi").cast(gsi_type).alias("GSI_nuevo"),
         F.sum("nr").cast(nr_type).alias("NR_nuevo"),
     )
-    months = new.select(F.col(MONTH).alias("_m"))
+    months = broadcast_if_bounded(new.select(F.col(MONTH).alias("_m")), max_rows=100_000)
     current = (
-        sales.join(F.broadcast(months), sales[MONTH] == months["_m"], "left_semi")
+        sales.join(months, sales[MONTH] == months["_m"], "left_semi")
         .groupBy(MONTH)
         .agg(
             F.count(F.lit(1)).alias("lineas_actual"),

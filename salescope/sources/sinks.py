@@ -30,9 +30,13 @@ def write_keyed_table(df: DataFrame, path: str, key: Sequence[str], buckets: int
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
-    """Write ``df`` with one folder per value of ``column``, replacing only those values."""
+    """Write ``df`` with one folder per value of ``column``, replacing only those values.
+
+    Rows are rebalanced by the column, so adaptive execution splits a value too large for one
+    writer task.
+    """
     (
-        df.repartition(q(column))
+        df.hint("rebalance", column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -75,7 +79,7 @@ def upsert_by_key(
     else:
         merged = incoming
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
