@@ -5,7 +5,11 @@ from salescope.functions.columns import (
     CREDIT_NOTE_CODES,
     DOCUMENT_CLASSES,
     SUM_TYPE,
+    base_price_per_case,
     calendar_parts,
+    discount_per_case,
+    final_price_per_case,
+    project_dimensions,
     differs,
     document_class,
     month_key,
@@ -23,7 +27,11 @@ __all__ = [
     "CREDIT_NOTE_CODES",
     "DOCUMENT_CLASSES",
     "SUM_TYPE",
+    "base_price_per_case",
     "calendar_parts",
+    "discount_per_case",
+    "final_price_per_case",
+    "project_dimensions",
     "differs",
     "document_class",
     "month_key",

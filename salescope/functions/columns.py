@@ -69,15 +69,40 @@ def per_case(amount: str | Column, cases: str | Column) -> Column:
     return F.try_divide(_c(amount).cast("double"), _c(cases).cast("double"))
 
 
+def base_price_per_case(gsi: str = "GSI", cases: str = "CF") -> Column:
+    """``PTR_Base``: summed gross sales over summed physical cases."""
+    return per_case(gsi, cases).alias("PTR_Base")
+
+
+def discount_per_case(discount: str = "DSCTO", cases: str = "CF") -> Column:
+    """``Dscto_CF``: summed (negative) discount over summed physical cases."""
+    return per_case(discount, cases).alias("Dscto_CF")
+
+
+def final_price_per_case(gsi: str = "GSI", discount: str = "DSCTO", cases: str = "CF") -> Column:
+    """``PTR_Final``: the base price plus the discount per case, two quotients added."""
+    return (per_case(gsi, cases) + per_case(discount, cases)).alias("PTR_Final")
+
+
+def project_dimensions(dimensions: dict[str, str | Column]) -> list[Column]:
+    """Report dimensions as ``select`` arguments: ``{output name: stored name or Column}``.
+
+    Stored names are quoted, so names with dots, spaces or brackets work as they are.
+    """
+    return [(q(src) if isinstance(src, str) else src).alias(out) for out, src in dimensions.items()]
+
+
 def price_columns(gsi: str = "GSI", discount: str = "DSCTO", cases: str = "CF") -> list[Column]:
     """``PTR_Base``, ``Dscto_CF`` and ``PTR_Final`` from summed measures.
 
     Prices are ratios of sums, never averages of line prices; the final price is the two
     quotients added, and excise is not part of it.
     """
-    base = per_case(gsi, cases)
-    disc = per_case(discount, cases)
-    return [base.alias("PTR_Base"), disc.alias("Dscto_CF"), (base + disc).alias("PTR_Final")]
+    return [
+        base_price_per_case(gsi, cases),
+        discount_per_case(discount, cases),
+        final_price_per_case(gsi, discount, cases),
+    ]
 
 
 # SAP document type codes (clase_venta) and the document class each one belongs to.

@@ -65,6 +65,11 @@ def enriched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_table(spark, path, df.schema)
 
 
+def join_customer_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoped lines with the customer attributes of their sale month's snapshot."""
+    return reports.lines_with_month_customer(load_star(spark, tables_dir), DEFAULT_SCOPE)
+
+
 def grain_size_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of the customer x material x month grain of the enriched lines."""
     return reports.grain_size_any(load_star(spark, tables_dir), DEFAULT_SCOPE)

@@ -237,8 +237,9 @@ def audit_value_domain(sales: DataFrame, columns: Sequence[str] = ("estado_venta
     return counts.select("*", F.coalesce(documented, F.lit(False)).alias("documentado"))
 
 
-def audit_net_revenue(sales: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per stored month, lines whose stored ``nr`` breaks ``nr = gsi + excise + descuento``.
+def audit_net_revenue(sales: DataFrame, tolerance: float = 0.01, grain: Sequence[str] = ("mes",)) -> DataFrame:
+    """Per grain (default the stored month), lines whose stored ``nr`` breaks
+    ``nr = gsi + excise + descuento``.
 
     Stored values are compared as they are, never recomputed or sign-flipped; lines with a
     NULL part are counted apart as not verifiable.
@@ -249,7 +250,7 @@ def audit_net_revenue(sales: DataFrame, tolerance: float = 0.01) -> DataFrame:
     for p in parts:
         unverifiable = unverifiable | F.col(p).isNull()
     gap = F.col("nr") - (F.col("gsi") + F.col("excise") + F.col("descuento"))
-    return sales.groupBy("mes").agg(
+    return sales.groupBy(*[q(g) for g in grain]).agg(
         F.count(F.lit(1)).alias("lineas"),
         F.count_if(unverifiable).alias("no_verificables"),
         F.count_if(~unverifiable & (F.abs(gap) > F.lit(tolerance))).alias("descuadradas"),

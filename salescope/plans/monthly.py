@@ -179,11 +179,12 @@ def active_customers_monthly_approx(
     return lines.groupBy(*calendar(), "gerencia").agg(approx_distinct(F.col("cliente_id"), lg_k).alias("clientes_aprox"))
 
 
-def porte_comparison(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Summed ``porte`` and ``porte`` per case beside the final price per case, per month and
-    material. No formula between them is assumed; ``diferencia`` only sets them side by side."""
-    lines = scope_sales(sales, scope)
-    totals = lines.groupBy(*calendar(), "material_id").agg(
+def compare_porte(lines: DataFrame, grain: Sequence[str | Column]) -> DataFrame:
+    """Summed ``porte`` and ``porte`` per case beside the final price per case at any grain.
+
+    No formula between them is assumed; ``diferencia`` only sets them side by side.
+    """
+    totals = lines.groupBy(*grain).agg(
         F.sum("caja_fisica").alias("CF"), F.sum("gsi").alias("GSI"), F.sum("descuento").alias("DSCTO"), F.sum("porte").alias("PORTE")
     )
     final = per_case("GSI", "CF") + per_case("DSCTO", "CF")
@@ -191,6 +192,11 @@ def porte_comparison(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
     return totals.select("*", final.alias("PTR_Final"), porte_cf.alias("porte_cf"), (porte_cf - final).alias("diferencia"))
 
 
+def porte_comparison(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """:func:`compare_porte` per month and material over a scope."""
+    return compare_porte(scope_sales(sales, scope), [*calendar(), F.col("material_id")])
+
+
 def customer_territory_moves(sales: DataFrame, customers: DataFrame, scope: Scope = ALL_TERRITORIES) -> DataFrame:
     """Customers with lines booked under a gerencia other than their current one.
 

@@ -201,6 +201,24 @@ def enriched_lines(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return enrich_sales(star, scope_sales(star.sales, scope))
 
 
+MONTH_CUSTOMER_FIELDS = {
+    "centro": "centro",
+    "UN_META": "unidad_negocio_revenue_volumen_meta",
+    "gerencia_cliente": "gerencia",
+    "direccion_cliente": "direccion",
+}
+
+
+def lines_with_month_customer(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Scoped lines with the customer attributes of their own month's snapshot.
+
+    The snapshot of the line's stored ``mes`` is joined, de-duplicated to one row per month and
+    customer, so no line is repeated; lines whose month has no snapshot get NULL attributes.
+    """
+    lines = scope_sales(star.sales, scope).select(*ENRICHED_FACT_COLUMNS, *ENRICHED_MEASURES)
+    return enrich.join_customer_snapshot(lines, star.customers, "same_month", MONTH_CUSTOMER_FIELDS)
+
+
 def grain_size_any(star: Star, scope: Scope = DEFAULT_SCOPE, grain: Sequence[str] = ("cliente_id", "material_id", "mes")) -> DataFrame:
     """Distinct tuples of any enriched-line columns; only the masters the grain reads are joined."""
     fact, fields = _grain_fields(grain, None)
