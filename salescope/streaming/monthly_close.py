@@ -30,6 +30,7 @@ from salescope.operators.measures import sum_type
 KEYS = ("cliente_id", "material_id", "mes")
 PARTIALS = "partials"
 LATE = "late"
+PROGRESS = "progress"
 
 
 def close_micros(lateness_days: int) -> Column:
@@ -73,6 +74,8 @@ def start_monthly_close(
         late.write.mode("overwrite").parquet(f"{out}/{LATE}/batch_id={batch_id}")
         partial = lines.where(~F.col("_late")).groupBy(*KEYS).agg(*[F.sum(q(m)).alias(m) for m in measures])
         partial.write.mode("overwrite").parquet(f"{out}/{PARTIALS}/batch_id={batch_id}")
+        seen = batch.agg(F.max("fecha_carga").alias("ultima_carga"))
+        seen.write.mode("overwrite").parquet(f"{out}/{PROGRESS}/batch_id={batch_id}")
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -95,6 +98,30 @@ def monthly_close_totals(spark: SparkSession, out: str, schema: StructType) -> D
     )
 
 
+def closed_months(spark: SparkSession, out: str, lateness_days: int = 7) -> DataFrame:
+    """Sale months (``yyyymm`` of ``fecha_venta``) whose close the loads have passed.
+
+    A month is closed once a load at or after its close has been seen: any later line of that
+    month is late, so its totals can no longer change.
+    """
+    latest = spark.read.schema("ultima_carga timestamp").parquet(f"{out}/{PROGRESS}").agg(F.max("ultima_carga"))
+    months = spark.read.schema("mes string").parquet(f"{out}/{PARTIALS}").select("mes").distinct()
+    first_day = F.to_date(F.concat(F.col("mes"), F.lit("01")), "yyyyMMdd")
+    close = (F.unix_date(F.add_months(first_day, 1)).cast("long") + F.lit(lateness_days)) * F.lit(MICROS_PER_DAY)
+    return months.where(F.unix_micros(latest.scalar()) >= close)
+
+
+def final_totals(spark: SparkSession, out: str, schema: StructType, lateness_days: int = 7) -> DataFrame:
+    """The totals of closed months only: the figures that no later load can change.
+
+    The month key of the totals is the stored ``mes``; a line filed under another month than its
+    sale month is final once that stored month is closed.
+    """
+    closed = closed_months(spark, out, lateness_days)
+    totals = monthly_close_totals(spark, out, schema)
+    return totals.join(closed, "mes", "left_semi").select(*totals.columns)
+
+
 def late_lines(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The late lines set aside, as they arrived."""
     return spark.read.schema(schema).parquet(f"{out}/{LATE}").select(*[q(f.name) for f in schema.fields])

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from salescope.plans.sql import reference_sql
 from salescope.sources.tables import SALES, read_named
 from salescope.streaming.ingest import read_ingested, start_fact_ingest
-from salescope.streaming.monthly_close import late_lines, monthly_close_totals, start_monthly_close
+from salescope.streaming.monthly_close import (
+    closed_months,
+    final_totals,
+    late_lines,
+    monthly_close_totals,
+    start_monthly_close,
+)
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -66,3 +72,22 @@ def test_monthly_close_matches_sql_whatever_the_batching(spark, tmp_path):
         assert_same(totals, tables, reference_sql("customer_material_month_streaming"))
         results.append(late_lines(spark, out, sales.schema).count())
     assert results[0] == results[1] > 0
+
+
+def test_closed_months_only_after_their_close(spark, tmp_path):
+    tables = os.path.join(data_root(), "sf0.01")
+    sales = read_named(spark, tables, SALES)
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _land(sales, landing, True)
+    _run(start_monthly_close(spark, landing, sales.schema, out, ck, files_per_batch=2, **PERIOD))
+    # Only loads before 2026 have arrived, so no month from December 2025 on (which closes on
+    # 8 January 2026) can be closed yet.
+    first = {r.mes for r in closed_months(spark, out).collect()}
+    assert first and all(m < "202512" for m in first)
+    early = {(r.cliente_id, r.material_id, r.mes): r.GSI for r in final_totals(spark, out, sales.schema).collect()}
+    _land(sales, landing, False)
+    _run(start_monthly_close(spark, landing, sales.schema, out, ck, files_per_batch=2, **PERIOD))
+    late = {(r.cliente_id, r.material_id, r.mes): r.GSI for r in final_totals(spark, out, sales.schema).collect()}
+    # Totals of a month final after the first drop are unchanged by later loads.
+    assert all(late[k] == v for k, v in early.items())
+    assert {r.mes for r in closed_months(spark, out).collect()} >= first
