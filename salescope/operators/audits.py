@@ -12,7 +12,19 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    ShortType,
+    TimestampType,
+)
 
 from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, differs, month_key, q, tuple_differs, utc_date
 from salescope.operators import enrich
@@ -31,19 +43,36 @@ def _stack(rows: Sequence[Column]) -> Column:
 # Column profiles and keys.
 
 
-def _as_text(df: DataFrame, column: str) -> Column:
-    """A column's values as text for one shared unpivoted column; ``-0.0`` is folded into
-    ``0.0`` so that text equality matches value equality."""
+def _value_key(dtype: DataType, column: str) -> tuple[Column, Column]:
+    """A column's values as ``(number, text)`` for one shared unpivoted pair of columns.
+
+    Integers, booleans, dates, timestamps and decimals of up to 18 digits map one-to-one onto a
+    64-bit integer, which is cheaper to group than text; other values become text, with ``-0.0``
+    folded into ``0.0`` so that text equality matches value equality. NULL stays NULL.
+    """
     c = q(column)
-    if isinstance(df.schema[column].dataType, (DoubleType, FloatType)):
+    none_n, none_t = F.lit(None).cast("long"), F.lit(None).cast("string")
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType, BooleanType)):
+        return c.cast("long"), none_t
+    if isinstance(dtype, DateType):
+        return F.unix_date(c).cast("long"), none_t
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(c), none_t
+    if isinstance(dtype, DecimalType) and dtype.precision <= 18:
+        return (c * F.lit(10**dtype.scale)).cast("long"), none_t
+    if isinstance(dtype, (DoubleType, FloatType)):
         c = F.when(c == 0, F.lit(0.0)).otherwise(c)
-    return c.cast("string")
+    return none_n, c.cast("string")
 
 
 def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One ``(columna, valor)`` row per input row and column, generated inside the scan stage."""
-    rows = [F.struct(F.lit(c).alias("columna"), _as_text(df, c).alias("valor")) for c in columns]
-    return df.select(_stack(rows))
+    """One ``(columna, n, t)`` row per input row and column, generated inside the scan stage."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    args = []
+    for c in columns:
+        n, t = _value_key(types[c], c)
+        args += [F.lit(c), n, t]
+    return df.select(F.stack(F.lit(len(columns)), *args).alias("columna", "n", "t"))
 
 
 def profile_table(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -54,25 +83,27 @@ def profile_table(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     counts them.
     """
     columns = list(df.columns if columns is None else columns)
-    per_value = _unpivot(df, columns).groupBy("columna", "valor").agg(F.count(F.lit(1)).alias("_n"))
+    per_value = _unpivot(df, columns).groupBy("columna", "n", "t").agg(F.count(F.lit(1)).alias("_k"))
+    present = F.col("n").isNotNull() | F.col("t").isNotNull()
     return per_value.groupBy("columna").agg(
-        F.sum("_n").cast("long").alias("filas"),
-        F.coalesce(F.sum(F.when(F.col("valor").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("nulos"),
-        F.count("valor").alias("distintos"),
+        F.sum("_k").cast("long").alias("filas"),
+        F.coalesce(F.sum(F.when(~present, F.col("_k"))), F.lit(0)).cast("long").alias("nulos"),
+        F.count_if(present).alias("distintos"),
     )
 
 
 def profile_table_approx(df: DataFrame, columns: Iterable[str] | None = None, lg_k: int = 14) -> DataFrame:
-    """The column profile with HyperLogLog++ distinct estimates and exact row and NULL counts.
+    """The column profile with HyperLogLog distinct estimates and exact row and NULL counts.
 
     Each task keeps one sketch per column and only the sketches are shuffled, so the cost does
     not grow with the number of distinct values.
     """
     columns = list(df.columns if columns is None else columns)
+    key = F.when(F.col("t").isNotNull(), F.xxhash64(F.col("t"))).otherwise(F.col("n"))
     return _unpivot(df, columns).groupBy("columna").agg(
         F.count(F.lit(1)).alias("filas"),
-        F.count_if(F.col("valor").isNull()).alias("nulos"),
-        approx_distinct(F.col("valor"), lg_k).alias("distintos_aprox"),
+        F.count_if(F.col("n").isNull() & F.col("t").isNull()).alias("nulos"),
+        approx_distinct(key, lg_k).alias("distintos_aprox"),
     )
 
 
