@@ -30,7 +30,7 @@ from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, dif
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
 from salescope.operators.filters import scope_sales
-from salescope.operators.measures import approx_distinct, measure_types, sum_type, tuple_hash
+from salescope.operators.measures import approx_distinct, sum_type, tuple_hash
 from salescope.plans.scope import ALL_TERRITORIES, CATEGORIES, CREDIT_NOTE, DEFAULT_SCOPE, SALE, Scope, Star
 
 
@@ -439,7 +439,6 @@ __all__ = [
     "late_arrival_profile",
     "latest_load_date",
     "load_day_summary",
-    "measure_types",
     "orphan_keys",
     "product_master_conflicts",
     "profile_table",

@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import CORE_MEASURES, differs, document_class, per_case, q
+from salescope.functions.columns import differs, document_class, per_case, q
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
 from salescope.operators.filters import filter_commercial, filter_date_range, scope_sales
@@ -23,7 +23,6 @@ from salescope.operators.measures import (
     discount_breakdown,
     extended_measures,
     measure_types,
-    sum_type,
 )
 from salescope.plans.scope import ALL_TERRITORIES, CREDIT_NOTE, DEFAULT_SCOPE, SALE, Scope
 
@@ -242,7 +241,6 @@ def valid_lines(sales: DataFrame, statuses: Sequence[str]) -> DataFrame:
 
 
 __all__ = [
-    "CORE_MEASURES",
     "active_customers_monthly",
     "active_customers_monthly_approx",
     "credit_note_share",
@@ -255,7 +253,6 @@ __all__ = [
     "movement_policy_totals",
     "porte_comparison",
     "sales_after_closure",
-    "sum_type",
     "territory_basis_totals",
     "valid_lines",
     "weekly_territory_totals",

@@ -6,12 +6,13 @@ all of it is one declarative plan that Catalyst optimises as a whole.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import CORE_MEASURES, SUM_TYPE, price_columns, q
+from salescope.functions.columns import CORE_MEASURES, price_columns, q
 from salescope.operators import enrich
 from salescope.operators.enrich import (
     CUSTOMER_REPORT_FIELDS,
@@ -339,8 +340,6 @@ def year_over_year_brand(star: Star, year: int = 2026, scope: Scope = DEFAULT_SC
     The scope's territory, categories and KPI flag apply; its period is replaced by the two
     calendar years.
     """
-    import datetime as dt
-
     two_years = scope.with_(start=dt.date(year - 1, 1, 1), end=dt.date(year, 12, 31), mes_lag_months=None)
     types = measure_types(star.sales, ["hl", "nr"])
     lines = scope_sales(star.sales, two_years).select(
@@ -389,7 +388,6 @@ def sku_reclassification_impact(diff: DataFrame, sales: DataFrame, scope: Scope
 __all__ = [
     "DAILY_KEYS",
     "MONTHLY_KEYS",
-    "SUM_TYPE",
     "brand_pack_monthly",
     "daily_grain_size",
     "enriched_lines",
