@@ -1,5 +1,6 @@
 """Joining master profiles with multiplicities gives exactly the sums of the literal left joins,
-on random stars with repeated master keys, NULL attributes, NULL measures and orphan keys."""
+on random stars (generated for the test) with repeated master keys, NULL attributes, NULL
+measures and orphan keys."""
 
 import datetime as dt
 from decimal import Decimal
