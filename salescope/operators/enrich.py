@@ -109,9 +109,51 @@ def _prefixed(master: DataFrame, key: str, alias_key: str, fields: Mapping[str,
     return master.select(*cols)
 
 
+# A key carrying more than this share of the lines is spread over SALT_BUCKETS join tasks.
+HOT_KEY_SHARE = 0.001
+SALT_BUCKETS = 32
+
+
+def hot_keys(lines: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Keys holding more than ``share`` of the lines, counted exactly with a map-side combine.
+
+    At most ``1 / share`` keys can pass, so the result is small enough to broadcast whatever
+    the size of the fact.
+    """
+    total = lines.agg(F.count(F.lit(1))).scalar()
+    counts = lines.groupBy(q(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > total * F.lit(share)).select("_hot")
+
+
+def salted_left_join(
+    lines: DataFrame,
+    side: DataFrame,
+    line_key: str,
+    side_key: str,
+    buckets: int = SALT_BUCKETS,
+    share: float = HOT_KEY_SHARE,
+) -> DataFrame:
+    """Left join that spreads hot keys over ``buckets`` tasks instead of one.
+
+    A line of a hot key gets a salt from a hash of its own values (deterministic, so a retried
+    task assigns the same salt); the master rows of hot keys are repeated once per salt, all
+    other keys use salt 0. Each line still meets every master row of its key exactly once.
+    """
+    hot = F.broadcast(hot_keys(lines, line_key, share).withColumn("_is_hot", F.lit(True)))
+    flagged = lines.join(hot, lines[line_key] == hot["_hot"], "left")
+    salt = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*[q(c) for c in lines.columns]), F.lit(buckets))).otherwise(0)
+    salted = flagged.withColumn("_salt", salt.cast("int")).drop("_hot", "_is_hot")
+    side_flagged = side.join(hot, side[side_key] == hot["_hot"], "left")
+    salts = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    side_salted = side_flagged.select(*[q(c) for c in side.columns], F.explode(salts).alias("_side_salt"))
+    cond = (salted[line_key] == side_salted[side_key]) & (salted["_salt"] == side_salted["_side_salt"])
+    return salted.join(side_salted, cond, "left").drop(side_key, "_salt", "_side_salt")
+
+
 def _left_join(lines: DataFrame, side: DataFrame, line_key: str, side_key: str) -> DataFrame:
-    side = broadcast_if_bounded(side, side.select(side_key))
-    return lines.join(side, lines[line_key] == side[side_key], "left").drop(side_key)
+    if is_bounded(side.select(side_key), broadcast_max_rows(side)):
+        return lines.join(F.broadcast(side), lines[line_key] == side[side_key], "left").drop(side_key)
+    return salted_left_join(lines, side, line_key, side_key)
 
 
 def join_material(sales: DataFrame, materials: DataFrame, columns: Mapping[str, str] = MATERIAL_REPORT_FIELDS) -> DataFrame:

@@ -158,3 +158,18 @@ def test_scope_requires_a_period():
         Scope(start=None)
     with pytest.raises(ValueError):
         Scope(start=dt.date(2026, 1, 2), end=dt.date(2026, 1, 1))
+
+
+def test_salted_literal_join_matches_sql(spark):
+    """With no master small enough to broadcast, the enriched lines go through the salted join
+    (the key account is a hot key) and still equal the literal joins."""
+    from salescope.plans.sql import reference_sql
+    from tests.compare import assert_same
+
+    tables = os.path.join(data_root(), "sf0.01")
+    spark.conf.set("salescope.broadcastMaxRows", "0")
+    try:
+        df = reports.enriched_lines(load_star(spark, tables))
+        assert_same(df, tables, reference_sql("enriched_lines"))
+    finally:
+        spark.conf.unset("salescope.broadcastMaxRows")
