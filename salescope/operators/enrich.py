@@ -132,12 +132,15 @@ def salted_left_join(
     side_key: str,
     buckets: int = SALT_BUCKETS,
     share: float = HOT_KEY_SHARE,
+    also_on: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """Left join that spreads hot keys over ``buckets`` tasks instead of one.
+    """Left join on ``line_key = side_key`` (and the ``also_on`` pairs) that spreads hot keys
+    over ``buckets`` tasks instead of one.
 
     A line of a hot key gets a salt from a hash of its own values (deterministic, so a retried
     task assigns the same salt); the master rows of hot keys are repeated once per salt, all
-    other keys use salt 0. Each line still meets every master row of its key exactly once.
+    other keys use salt 0. Each line still meets every matching master row exactly once. The
+    side's key columns are dropped from the result.
     """
     hot = F.broadcast(hot_keys(lines, line_key, share).withColumn("_is_hot", F.lit(True)))
     flagged = lines.join(hot, lines[line_key] == hot["_hot"], "left")
@@ -147,7 +150,10 @@ def salted_left_join(
     salts = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
     side_salted = side_flagged.select(*[q(c) for c in side.columns], F.explode(salts).alias("_side_salt"))
     cond = (salted[line_key] == side_salted[side_key]) & (salted["_salt"] == side_salted["_side_salt"])
-    return salted.join(side_salted, cond, "left").drop(side_key, "_salt", "_side_salt")
+    for left, right in also_on:
+        cond = cond & (salted[left] == side_salted[right])
+    dropped = [side_key, *[right for _, right in also_on], "_salt", "_side_salt"]
+    return salted.join(side_salted, cond, "left").drop(*dropped)
 
 
 def _left_join(lines: DataFrame, side: DataFrame, line_key: str, side_key: str) -> DataFrame:
@@ -319,12 +325,15 @@ def join_customer_snapshot(
     renamed = side.select(
         *[q(k).alias(f"_k_{k}") for _, k in keys], *[q(src).alias(out) for out, src in columns.items()]
     )
-    cond = None
-    for left, right in keys:
-        c = sales[left] == renamed[f"_k_{right}"]
-        cond = c if cond is None else cond & c
-    joined = sales.join(broadcast_if_bounded(renamed, customers.select("cliente_id")), cond, "left")
-    return joined.drop(*[f"_k_{k}" for _, k in keys])
+    pairs = [(left, f"_k_{right}") for left, right in keys]
+    if is_bounded(customers.select("cliente_id"), broadcast_max_rows(sales)):
+        cond = None
+        for left, right in pairs:
+            c = sales[left] == renamed[right]
+            cond = c if cond is None else cond & c
+        return sales.join(F.broadcast(renamed), cond, "left").drop(*[right for _, right in pairs])
+    (first_left, first_right), *rest = pairs
+    return salted_left_join(sales, renamed, first_left, first_right, also_on=rest)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -1,5 +1,7 @@
 """Customer joins that do not repeat lines, and territory attribution, on made-up rows."""
 
+import pytest
+
 from salescope.operators.enrich import attribute_territory, current_customer_rows, join_customer_snapshot
 from salescope.plans import reports
 from tests.star_fixture import SCOPE, build_star
@@ -21,7 +23,17 @@ def test_current_row_is_latest_month_then_greatest_attributes(spark):
     assert rows == {1: ("202502", "G2", "C1"), 2: ("202501", "G1", None)}
 
 
-def test_join_modes_never_repeat_lines(spark):
+@pytest.mark.parametrize("broadcast_rows", [None, "0"])
+def test_join_modes_never_repeat_lines(spark, broadcast_rows):
+    if broadcast_rows is not None:
+        spark.conf.set("salescope.broadcastMaxRows", broadcast_rows)
+    try:
+        _check_join_modes(spark)
+    finally:
+        spark.conf.unset("salescope.broadcastMaxRows")
+
+
+def _check_join_modes(spark):
     customers = spark.createDataFrame(SNAPSHOTS, SCHEMA)
     lines = spark.createDataFrame(
         [(1, "202501"), (1, "202502"), (2, "202502"), (3, "202501")], "cliente_id bigint, mes string"
