@@ -371,8 +371,9 @@ def with_current_territory(lines: DataFrame, customers: DataFrame) -> DataFrame:
         F.col("direccion").alias("direccion_actual"),
         F.col("gerencia").alias("gerencia_actual"),
     )
-    current = broadcast_if_bounded(current, customers.select("cliente_id"))
-    return lines.join(current, lines["cliente_id"] == current["_k_cur"], "left").drop("_k_cur")
+    if is_bounded(customers.select("cliente_id"), broadcast_max_rows(lines)):
+        return lines.join(F.broadcast(current), lines["cliente_id"] == current["_k_cur"], "left").drop("_k_cur")
+    return salted_left_join(lines, current, "cliente_id", "_k_cur")
 
 
 def territory_differs(basis: str):
