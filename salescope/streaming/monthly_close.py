@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -69,13 +70,19 @@ def start_monthly_close(
     measures = list(CORE_MEASURES.values())
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = _scope(batch, start, end, kpi).withColumn("_late", is_late(lateness_days))
-        late = lines.where(F.col("_late")).drop("_late")
-        late.write.mode("overwrite").parquet(f"{out}/{LATE}/batch_id={batch_id}")
-        partial = lines.where(~F.col("_late")).groupBy(*KEYS).agg(*[F.sum(q(m)).alias(m) for m in measures])
-        partial.write.mode("overwrite").parquet(f"{out}/{PARTIALS}/batch_id={batch_id}")
-        seen = batch.agg(F.max("fecha_carga").alias("ultima_carga"))
-        seen.write.mode("overwrite").parquet(f"{out}/{PROGRESS}/batch_id={batch_id}")
+        # The batch feeds three writes; keep it so its files are read once. A lost block is
+        # recomputed from the same files, so the outputs do not change.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lines = _scope(batch, start, end, kpi).withColumn("_late", is_late(lateness_days))
+            late = lines.where(F.col("_late")).drop("_late")
+            late.write.mode("overwrite").parquet(f"{out}/{LATE}/batch_id={batch_id}")
+            partial = lines.where(~F.col("_late")).groupBy(*KEYS).agg(*[F.sum(q(m)).alias(m) for m in measures])
+            partial.write.mode("overwrite").parquet(f"{out}/{PARTIALS}/batch_id={batch_id}")
+            seen = batch.agg(F.max("fecha_carga").alias("ultima_carga"))
+            seen.write.mode("overwrite").parquet(f"{out}/{PROGRESS}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
