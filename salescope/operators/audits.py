@@ -26,9 +26,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, differs, month_key, q, tuple_differs, utc_date
+from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, differs, month_key, q, utc_date
 from salescope.operators import enrich
-from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
+from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows, territory_differs
 from salescope.operators.filters import scope_sales
 from salescope.operators.measures import approx_distinct, sum_type, tuple_hash
 from salescope.plans.scope import ALL_TERRITORIES, CATEGORIES, CREDIT_NOTE, DEFAULT_SCOPE, SALE, Scope, Star
@@ -330,11 +330,10 @@ def audit_territories(star: Star, scope: Scope = ALL_TERRITORIES) -> DataFrame:
     )
     current = enrich.broadcast_if_bounded(current, star.customers.select("cliente_id"))
     joined = rolled.join(current, rolled["cliente_id"] == current["_k_cli"], "left")
-    at_sale = list(TERRITORY_BASES["at_sale"])
     bases = ("historia", "venta", "current")
     aggs = [F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("_total")]
     for b in bases:
-        hit = tuple_differs(at_sale, list(TERRITORY_BASES[b]))
+        hit = territory_differs(b)
         aggs += [
             F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("long").alias(f"_n_{b}"),
             F.sum(F.when(hit, F.col("_gsi"))).cast(gsi_type).alias(f"_g_{b}"),

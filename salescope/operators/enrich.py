@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.columns import q, tuple_differs
@@ -376,6 +376,6 @@ def with_current_territory(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return salted_left_join(lines, current, "cliente_id", "_k_cur")
 
 
-def territory_differs(basis: str):
+def territory_differs(basis: str) -> Column:
     """NULL-safe test that a basis pair differs from the at-sale pair."""
     return tuple_differs(["direccion", "gerencia"], list(TERRITORY_BASES[basis]))

@@ -12,10 +12,16 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import differs, document_class, per_case, q
+from salescope.functions.columns import differs, per_case, q
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
-from salescope.operators.filters import filter_commercial, filter_date_range, scope_sales
+from salescope.operators.filters import (
+    classify_documents,
+    filter_commercial,
+    filter_date_range,
+    filter_line_status,
+    scope_sales,
+)
 from salescope.operators.measures import (
     EXTENDED_MEASURES,
     approx_distinct,
@@ -127,8 +133,8 @@ def movement_policy_totals(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
 
 def document_class_totals(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Monthly totals per document class derived from the SAP document type."""
-    lines = scope_sales(sales, scope)
-    return lines.groupBy(*calendar(), document_class("clase_venta").alias("document_class")).agg(*_totals())
+    lines = classify_documents(scope_sales(sales, scope))
+    return lines.groupBy(*calendar(), "document_class").agg(*_totals())
 
 
 def kpi_flag_split(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -237,7 +243,7 @@ def sales_after_closure(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 def valid_lines(sales: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """Lines whose ``estado_venta`` is one of the given final, valid statuses."""
-    return sales.where(F.col("estado_venta").isin(*statuses))
+    return filter_line_status(sales, statuses)
 
 
 __all__ = [
