@@ -118,10 +118,11 @@ def hot_keys(lines: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFr
     """Keys holding more than ``share`` of the lines, counted exactly with a map-side combine.
 
     At most ``1 / share`` keys can pass, so the result is small enough to broadcast whatever
-    the size of the fact.
+    the size of the fact. The total is summed from the per-key counts, so the lines are
+    scanned once for both.
     """
-    total = lines.agg(F.count(F.lit(1))).scalar()
     counts = lines.groupBy(q(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.where(F.col("_n") > total * F.lit(share)).select("_hot")
 
 
