@@ -53,6 +53,11 @@ def monthly_grain_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.monthly_grain_size_approx(load_star(spark, tables_dir), DEFAULT_SCOPE)
 
 
+def brand_pack_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily brand/pack report keyed by the customer's master gerencia."""
+    return reports.brand_pack_daily(load_star(spark, tables_dir), DEFAULT_SCOPE)
+
+
 def daily_grain_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the daily report keyed by the customer's master gerencia."""
     return reports.daily_grain_size(load_star(spark, tables_dir), DEFAULT_SCOPE)

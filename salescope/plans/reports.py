@@ -149,23 +149,35 @@ def monthly_grain_size_approx(star: Star, scope: Scope = DEFAULT_SCOPE, lg_k: in
     return approx_count_grain(_monthly_enriched(star, scope, []), MONTHLY_KEYS, lg_k)
 
 
-def daily_grain_size(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Rows of a daily version of the report, with the customer's master ``gerencia``.
-
-    The scope and the ``direccion`` key still use the fact's at-sale territory; only
-    ``gerencia`` comes from the customer master, one value per matching snapshot row.
-    """
+def _daily_enriched(star: Star, scope: Scope, measures: Sequence[str]) -> DataFrame:
     lines = scope_sales(star.sales, scope)
     fact_keys = [k for k in _monthly_fact_keys() if k != "gerencia"] + [("dia", F.date_format("fecha_venta", "dd")), "semana"]
-    enriched = enrich_weighted(
+    return enrich_weighted(
         lines,
         star,
         keep=fact_keys,
+        measures=measures,
         customer_fields={"gerencia": "gerencia", **CUSTOMER_REPORT_FIELDS},
         material_fields=MATERIAL_REPORT_FIELDS,
         sku_fields=SKU_REPORT_FIELDS,
     )
-    return count_grain(enriched, DAILY_KEYS)
+
+
+def daily_grain_size(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Rows of a daily version of the report, with the customer's master ``gerencia``.
+
+    The scope and the ``direccion`` key still use the fact's at-sale territory; only
+    ``gerencia`` comes from the customer master, one value per matching snapshot row.
+    """
+    return count_grain(_daily_enriched(star, scope, []), DAILY_KEYS)
+
+
+def brand_pack_daily(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The daily report :func:`daily_grain_size` sizes: its 20 keys, the seven sums and the three
+    per-case prices, with ``gerencia`` from the customer master."""
+    types = measure_types(star.sales, CORE_COLUMNS)
+    enriched = _daily_enriched(star, scope, CORE_COLUMNS)
+    return with_prices(sum_measures(enriched, DAILY_KEYS, CORE_MEASURES, types, weight=enrich.WEIGHT))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -388,6 +400,7 @@ def sku_reclassification_impact(diff: DataFrame, sales: DataFrame, scope: Scope
 __all__ = [
     "DAILY_KEYS",
     "MONTHLY_KEYS",
+    "brand_pack_daily",
     "brand_pack_monthly",
     "daily_grain_size",
     "enriched_lines",

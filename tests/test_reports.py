@@ -173,3 +173,7 @@ def test_salted_literal_join_matches_sql(spark):
         assert_same(df, tables, reference_sql("enriched_lines"))
     finally:
         spark.conf.unset("salescope.broadcastMaxRows")
+
+
+def test_daily_grain_size_equals_daily_report_rows(star001):
+    assert reports.daily_grain_size(star001).first().total_filas == reports.brand_pack_daily(star001).count()
