@@ -12,8 +12,9 @@ attributes. Two ways of joining keep those semantics:
   fact, and when a profile is too large to broadcast the fact is pre-aggregated first, so a hot
   customer reaches the shuffle as a few partial sums instead of a third of all lines.
 
-A master is broadcast only after a bounded count proves it small (:func:`broadcast_if_bounded`);
-otherwise Spark shuffles both sides, and adaptive execution splits skewed partitions.
+A master is broadcast only after a bounded count proves it small (:func:`broadcast_if_bounded`).
+Otherwise the weighted joins shuffle pre-aggregated rows, and the literal joins salt the keys that
+hold a large share of the lines (:func:`salted_left_join`), so no key lands in a single task.
 """
 
 from __future__ import annotations
@@ -203,7 +204,7 @@ def enrich_sales(star: Star, lines: DataFrame) -> DataFrame:
 
 
 def master_profile(master: DataFrame, key: str, fields: Mapping[str, str], alias_key: str) -> DataFrame:
-    """Distinct ``(key, attributes)`` tuples of a master with ``_w`` = rows carrying each.
+    """Distinct ``(key, attributes)`` tuples of a master with ``_pw`` = rows carrying each.
 
     With no fields this is the number of master rows per key.
     """
