@@ -4,7 +4,8 @@ Every text becomes the set of its distinct n-grams. The domain of n-grams is div
 partitions, and each partition of a set gives one signature: a digest of what the set holds there.
 There are more partitions than n-grams in which two sufficiently similar sets can differ, so such
 sets agree in a signature. How many that takes depends on the size of the sets, so sets are
-compared within bands of about equal size. What shares a signature is compared exactly.
+compared within bands of about equal size. Sets that share a signature by chance are told apart by
+a small histogram of each set, and the rest are compared exactly.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from salescope.session import run_folder
 
 #: Partitionings tried for a set that leaves too many partitions empty.
 ATTEMPTS = 6
+#: Bins of the histograms; a power of 2.
+BINS = 128
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -93,6 +96,51 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(made).view(np.int64) if made else np.zeros(0, np.int64)
 
 
+def histogram(found: np.ndarray) -> bytes:
+    """How many digests fall into each of ``BINS`` bins, up to 255.
+
+    Two histograms differ by no more than the sets do, so far apart ones rule out a link.
+    """
+    return np.minimum(np.bincount((found & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+
+
+def _plausible_heads(histograms: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the first set that it may be connected to by links."""
+    root = np.arange(len(sizes))
+    for i in range(len(sizes) - 1):
+        allowed = (sizes[i] + sizes[i + 1 :]) * (100 - percent) // (100 + percent)
+        near = np.abs(histograms[i + 1 :] - histograms[i]).sum(1) <= allowed
+        joined = np.unique(root[np.append(np.flatnonzero(near) + i + 1, i)])
+        if len(joined) > 1:
+            root[np.isin(root, joined)] = joined[0]
+    return root
+
+
+def _in_blocks(rows: DataFrame, group: str, member: str, block_size: int) -> DataFrame:
+    """``rows`` with ``block`` and ``pair``, so that any two members of a group meet under one pair of blocks."""
+    blocks = F.ceil(F.count("*").over(Window.partitionBy(group)) / block_size).cast("int")
+    placed = rows.withColumn("_blocks", blocks).withColumn("block", F.pmod(F.xxhash64(member), F.col("_blocks")).cast("int"))
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("_blocks") - 1),
+        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
+    )
+    return placed.withColumn("pair", F.explode(pairs)).drop("_blocks")
+
+
+def _groups(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(digests, sizes, histograms) of every run of rows with the same ``group``, also across batches."""
+    left = None
+    for batch in batches:
+        rows = batch if left is None else pd.concat([left, batch], ignore_index=True)
+        cuts = np.flatnonzero(np.diff(rows["group"].to_numpy())) + 1
+        left = rows.iloc[cuts[-1] if len(cuts) else 0 :]
+        columns = [rows[c].to_numpy() for c in ("digest", "n", "histogram")]
+        for a, b in zip(np.append(0, cuts[:-1]), cuts):
+            yield tuple(c[a:b] for c in columns)
+    if left is not None and len(left):
+        yield tuple(left[c].to_numpy() for c in ("digest", "n", "histogram"))
+
+
 def _linked(sets: list[np.ndarray], blocks: np.ndarray | None, copies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For each set, the first set it is connected to and the number of texts it is linked to.
 
@@ -151,26 +199,53 @@ def jaccard_components(
             found = [shingles(text, width) for text in batch["text"]]
             digests = [xxhash.xxh3_64_intdigest(f.tobytes()) - (1 << 63) for f in found]
             yield pd.DataFrame(
-                {"id": batch["id"], "n": [len(f) for f in found], "digest": digests, "marks": [signatures(f, percent) for f in found]}
+                {
+                    "id": batch["id"],
+                    "n": [len(f) for f in found],
+                    "digest": digests,
+                    "histogram": [histogram(f) for f in found],
+                    "marks": [signatures(f, percent) for f in found],
+                }
             )
 
-    texts.mapInPandas(described, f"id {id_type}, n long, digest long, marks array<long>").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
-    marks = sets.select(F.explode("marks").alias("mark"), "digest")
-    leaders = marks.withColumn("leader", F.min("digest").over(Window.partitionBy("mark"))).where("digest != leader")
-    candidates = connected_components(leaders.select("digest", "leader").distinct(), "digest", "leader")
-
-    copies = sets.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / block_sets).cast("int").alias("blocks"))
-    placed = (
-        candidates.join(sizes, "component").join(copies, candidates["node"] == copies["digest"])
-        .select("id", "digest", "copies", "component", "blocks", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block"))
+    columns = f"id {id_type}, n long, digest long, histogram binary, marks array<long>"
+    texts.mapInPandas(described, columns).write.parquet(f"{folder}/sets")
+    sets = spark.read.schema(columns).parquet(f"{folder}/sets")
+
+    by_mark = Window.partitionBy("mark")
+    sharing = (
+        sets.select(F.explode("marks").alias("mark"), "digest")
+        .withColumns(
+            {
+                "members": F.bit_xor(F.xxhash64("digest")).over(by_mark),
+                "least": F.min("digest").over(by_mark),
+                "most": F.max("digest").over(by_mark),
+            }
+        )
+        .where("least < most").select("members", "digest").distinct()
     )
-    pair = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
-        lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
+    copies = sets.groupBy("digest").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("histogram").alias("histogram")
+    )
+
+    def tell_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for digests, sizes, histograms in _groups(batches):
+            counts = np.frombuffer(b"".join(histograms), np.uint8).reshape(-1, BINS).astype(np.int16)
+            root = _plausible_heads(counts, sizes, percent)
+            joined = root != np.arange(len(root))
+            if joined.any():
+                yield pd.DataFrame({"digest": digests[joined], "head": digests[root[joined]]})
+
+    plausible = (
+        _in_blocks(sharing, "members", "digest", 5 * block_sets).join(copies.select("digest", "n", "histogram"), "digest")
+        .select("members", "pair", "digest", "n", "histogram")
+        .repartition("members", "pair").sortWithinPartitions("members", "pair")
+        .withColumn("group", F.xxhash64("members", "pair")).select("group", "digest", "n", "histogram")
+        .mapInPandas(tell_apart, "digest long, head long")
     )
-    compared = placed.join(texts, "id").select("digest", "copies", "component", "block", "text", F.explode(pair).alias("pair"))
+    candidates = connected_components(plausible.distinct(), "digest", "head")
+    placed = candidates.join(copies.drop("histogram", "n"), candidates["node"] == copies["digest"]).select("id", "digest", "copies", "component")
+    compared = _in_blocks(placed, "component", "digest", block_sets).join(texts, "id")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("digest").sort_values("digest", ignore_index=True)
@@ -185,13 +260,13 @@ def jaccard_components(
     joined = connected_components(links.where("digest != head").select("digest", "head").distinct(), "digest", "head")
     direct = links.groupBy("digest").agg(F.sum("links").alias("links"))
     classes = (
-        copies.join(joined.withColumnRenamed("node", "digest"), "digest", "left").join(direct, "digest", "left")
+        copies.drop("histogram").join(joined.withColumnRenamed("node", "digest"), "digest", "left").join(direct, "digest", "left")
         .withColumn("class", F.coalesce("component", "digest"))
         .withColumn("component_id", F.min("id").over(Window.partitionBy("class")))
         .select("digest", "copies", "component_id", F.coalesce("links", F.lit(0)).alias("links"))
     )
     filled = F.col("n") > 0
-    return sets.drop("marks").join(classes, "digest").select(
+    return sets.drop("marks", "histogram").join(classes, "digest").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.when(filled, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
