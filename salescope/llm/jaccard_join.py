@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from salescope.llm.components import connected_components
+from salescope.llm.joins import stored
 from salescope.session import run_folder
 
 #: Partitionings tried for a set that leaves too many partitions empty.
 ATTEMPTS = 6
-#: Bins of the histograms; a power of 2.
+#: Least number of bins of a histogram; a power of 2.
 BINS = 128
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,11 +98,18 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
 
 
 def histogram(found: np.ndarray) -> bytes:
-    """How many digests fall into each of ``BINS`` bins, up to 255.
+    """How many digests fall into each of at least ``BINS`` bins, up to 255; large sets have more bins.
 
     Two histograms differ by no more than the sets do, so far apart ones rule out a link.
     """
-    return np.minimum(np.bincount((found & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes()
+    bins = max(BINS, 1 << (len(found) // 8).bit_length())
+    return np.minimum(np.bincount((found & np.uint64(bins - 1)).astype(np.int64), minlength=bins), 255).astype(np.uint8).tobytes()
+
+
+def _aligned(histograms: np.ndarray) -> np.ndarray:
+    """Histograms as rows of a matrix, with the bins of the larger ones added up to fit the smallest."""
+    bins = min(map(len, histograms))
+    return np.array([np.frombuffer(h, np.uint8).reshape(-1, bins).sum(0, dtype=np.int32) for h in histograms])
 
 
 def _plausible_heads(histograms: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -230,8 +238,7 @@ def jaccard_components(
 
     def tell_apart(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for digests, sizes, histograms in _groups(batches):
-            counts = np.frombuffer(b"".join(histograms), np.uint8).reshape(-1, BINS).astype(np.int16)
-            root = _plausible_heads(counts, sizes, percent)
+            root = _plausible_heads(_aligned(histograms), sizes, percent)
             joined = root != np.arange(len(root))
             if joined.any():
                 yield pd.DataFrame({"digest": digests[joined], "head": digests[root[joined]]})
@@ -245,7 +252,7 @@ def jaccard_components(
     )
     candidates = connected_components(plausible.distinct(), "digest", "head")
     placed = candidates.join(copies.drop("histogram", "n"), candidates["node"] == copies["digest"]).select("id", "digest", "copies", "component")
-    compared = _in_blocks(placed, "component", "digest", block_sets).join(texts, "id")
+    compared = texts.join(stored(_in_blocks(placed, "component", "digest", block_sets), "jaccard_join"), "id")
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates("digest").sort_values("digest", ignore_index=True)

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.joins import stored
 from salescope.session import run_folder
 
 _UNIT_END = re.compile(r"\n|(?<=[.!?]) +")
@@ -111,8 +112,9 @@ def remove_repeated_passages(
 
     spans_type = "array<struct<start: int, end: int>>"
     spans = per_text.mapInPandas(joined, f"id {id_type}, version long, spans {spans_type}")
+    renamed = spans.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans"))
     matched = documents.join(
-        spans.select(F.col("id").alias("_id"), F.col("version").alias("_version"), F.col("spans").alias("_spans")),
+        stored(renamed, "passage_dedup"),
         (F.col(id_column) == F.col("_id")) & (version == F.col("_version")),
         "left",
     )
