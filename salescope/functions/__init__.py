@@ -1,45 +1 @@
-"""Column-level building blocks: calendar parts, month keys, prices and classifications."""
-
-from salescope.functions.columns import (
-    CORE_MEASURES,
-    CREDIT_NOTE_CODES,
-    DOCUMENT_CLASSES,
-    SUM_TYPE,
-    base_price_per_case,
-    calendar_parts,
-    discount_per_case,
-    final_price_per_case,
-    project_dimensions,
-    differs,
-    document_class,
-    month_key,
-    net_revenue,
-    null_aware_tuple,
-    per_case,
-    price_columns,
-    q,
-    tuple_differs,
-    utc_date,
-)
-
-__all__ = [
-    "CORE_MEASURES",
-    "CREDIT_NOTE_CODES",
-    "DOCUMENT_CLASSES",
-    "SUM_TYPE",
-    "base_price_per_case",
-    "calendar_parts",
-    "discount_per_case",
-    "final_price_per_case",
-    "project_dimensions",
-    "differs",
-    "document_class",
-    "month_key",
-    "net_revenue",
-    "null_aware_tuple",
-    "per_case",
-    "price_columns",
-    "q",
-    "tuple_differs",
-    "utc_date",
-]
+"""Column expressions."""

@@ -11,6 +11,7 @@ they read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.operators import audits, customers
 from salescope.operators.filters import scan_months
@@ -313,11 +314,20 @@ def customer_snapshot_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_history_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Territory validity intervals, upserted into a history table and read back."""
-    df = customers.customer_history_intervals(read_named(spark, tables_dir, CUSTOMERS))
+    """Territory validity intervals, upserted into a history table and read back.
+
+    The table starts from all snapshots but the latest. The latest then replaces the intervals of
+    every customer it names, since a new month can extend or join the ones before.
+    """
+    snapshots = read_named(spark, tables_dir, CUSTOMERS)
+    latest = snapshots.agg(F.max("mes")).scalar()
     path = run_folder(spark, "customer_history_intervals")
-    sinks.upsert_by_key(spark, df, path, ["cliente_id", "desde_mes"], exists=False)
-    return sinks.read_upserted(spark, path, df.schema)
+    before = customers.customer_history_intervals(snapshots.where(F.col("mes") < latest))
+    sinks.upsert_by_key(spark, before, path, ["cliente_id"], exists=False)
+    named = snapshots.where(F.col("mes") == latest).select("cliente_id").distinct()
+    renewed = customers.customer_history_intervals(snapshots.join(named, "cliente_id", "left_semi").select(snapshots.columns))
+    sinks.upsert_by_key(spark, renewed, path, ["cliente_id"])
+    return sinks.read_upserted(spark, path, renewed.schema)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -75,6 +75,12 @@ def _unpivot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.stack(F.lit(len(columns)), *args).alias("columna", "n", "t"))
 
 
+def _with_every_column(profile: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The profile with a row of zeros for each column that an empty table leaves out."""
+    names = profile.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("columna"))
+    return names.join(profile, "columna", "left").fillna(0)
+
+
 def profile_table(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values per column, names kept as stored.
 
@@ -85,11 +91,12 @@ def profile_table(df: DataFrame, columns: Iterable[str] | None = None) -> DataFr
     columns = list(df.columns if columns is None else columns)
     per_value = _unpivot(df, columns).groupBy("columna", "n", "t").agg(F.count(F.lit(1)).alias("_k"))
     present = F.col("n").isNotNull() | F.col("t").isNotNull()
-    return per_value.groupBy("columna").agg(
+    profile = per_value.groupBy("columna").agg(
         F.sum("_k").cast("long").alias("filas"),
         F.coalesce(F.sum(F.when(~present, F.col("_k"))), F.lit(0)).cast("long").alias("nulos"),
         F.count_if(present).alias("distintos"),
     )
+    return _with_every_column(profile, columns)
 
 
 def profile_table_approx(df: DataFrame, columns: Iterable[str] | None = None, lg_k: int = 14) -> DataFrame:
@@ -99,12 +106,23 @@ def profile_table_approx(df: DataFrame, columns: Iterable[str] | None = None, lg
     not grow with the number of distinct values.
     """
     columns = list(df.columns if columns is None else columns)
-    key = F.when(F.col("t").isNotNull(), F.xxhash64(F.col("t"))).otherwise(F.col("n"))
-    return _unpivot(df, columns).groupBy("columna").agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.count_if(F.col("n").isNull() & F.col("t").isNull()).alias("nulos"),
-        approx_distinct(key, lg_k).alias("distintos_aprox"),
+    types = {f.name: f.dataType for f in df.schema.fields}
+    measures = []
+    for i, c in enumerate(columns):
+        n, t = _value_key(types[c], c)
+        key = F.when(t.isNotNull(), F.xxhash64(t)).otherwise(n)
+        measures += [F.count_if(q(c).isNull()).alias(f"_n{i}"), approx_distinct(key, lg_k).alias(f"_d{i}")]
+    totals = df.agg(F.count(F.lit(1)).alias("filas"), *measures)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("columna"), F.col("filas"), F.col(f"_n{i}").alias("nulos"),
+                F.coalesce(F.col(f"_d{i}"), F.lit(0)).alias("distintos_aprox"),
+            )
+            for i, c in enumerate(columns)
+        ]
     )
+    return totals.select(F.inline(rows))
 
 
 def audit_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -349,7 +367,7 @@ def audit_month_keys(sales: DataFrame) -> DataFrame:
     """Per stored month: lines, lines whose ``mes`` is not the sale month, and lines whose
     ``anomes`` is NULL or disagrees with ``mes`` read as a number."""
     mes = F.col("mes")
-    six_digits = mes.rlike("^[0-9]{6}$")
+    six_digits = mes.rlike(r"^[0-9]{6}\z")
     anomes_bad = F.col("anomes").isNull() | ~F.coalesce(six_digits, F.lit(False)) | (F.col("anomes") != mes.try_cast("int"))
     return sales.groupBy("mes").agg(
         F.count(F.lit(1)).alias("lineas"),

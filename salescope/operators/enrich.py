@@ -75,15 +75,15 @@ def broadcast_max_rows(df: DataFrame) -> int:
 
 
 def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; a parallel count of its key column."""
+    return df.count() <= max_rows
 
 
 def are_bounded(dfs: Sequence[DataFrame], max_rows: int) -> list[bool]:
     """:func:`is_bounded` for several DataFrames in one Spark job."""
     if not dfs:
         return []
-    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
+    tagged = [df.select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
     union = tagged[0]
     for t in tagged[1:]:
         union = union.unionAll(t)
@@ -92,7 +92,7 @@ def are_bounded(dfs: Sequence[DataFrame], max_rows: int) -> list[bool]:
 
 
 def broadcast_if_bounded(df: DataFrame, bound_by: DataFrame | None = None, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when a bounded count proves it small.
+    """Mark ``df`` for broadcast only when a count proves it small.
 
     ``bound_by`` is a DataFrame with at least as many rows as ``df`` (the master a projection or
     aggregate was taken from); counting it is a plain scan with no shuffle.

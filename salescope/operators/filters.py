@@ -79,20 +79,8 @@ def classify_documents(sales: DataFrame) -> DataFrame:
     return sales.withColumn("document_class", document_class("clase_venta"))
 
 
-def scope_months(scope: Scope) -> tuple[str, str] | None:
-    """The stored-month bounds a scope may prune to, or None when pruning is off."""
-    if scope.mes_lag_months is None:
-        return None
-    last_index = scope.end.year * 12 + scope.end.month - 1 + scope.mes_lag_months
-    last = f"{last_index // 12:04d}{last_index % 12 + 1:02d}"
-    return f"{scope.start.year:04d}{scope.start.month:02d}", last
-
-
 def scope_sales(sales: DataFrame, scope: Scope) -> DataFrame:
     """Apply every condition of a scope: period, territory, categories, KPI flag, movements."""
-    months = scope_months(scope)
-    if months is not None:
-        sales = scan_months(sales, *months)
     sales = filter_date_range(sales, scope.start, scope.end)
     if scope.territory is not None:
         sales = filter_territory(sales, scope.territory)

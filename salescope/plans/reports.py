@@ -352,7 +352,7 @@ def year_over_year_brand(star: Star, year: int = 2026, scope: Scope = DEFAULT_SC
     The scope's territory, categories and KPI flag apply; its period is replaced by the two
     calendar years.
     """
-    two_years = scope.with_(start=dt.date(year - 1, 1, 1), end=dt.date(year, 12, 31), mes_lag_months=None)
+    two_years = scope.with_(start=dt.date(year - 1, 1, 1), end=dt.date(year, 12, 31))
     types = measure_types(star.sales, ["hl", "nr"])
     lines = scope_sales(star.sales, two_years).select(
         "material_id",

@@ -34,11 +34,6 @@ class Scope:
     values kept (``None`` keeps all, NULL included). ``kpi`` is ``"official"`` (flag = 1),
     ``"excluded"`` (everything else, NULL included) or ``"all"``. ``movements`` is a key of
     ``MOVEMENT_POLICIES``.
-
-    ``mes_lag_months`` switches on month-folder pruning: lines are filed under their sale month
-    or a later load month, at most that many months later, so the scan reads ``mes`` from the
-    start month to the end month plus the lag. ``None`` (the default) promises nothing about
-    filing and reads every month; the date filter is still pushed into the Parquet scan.
     """
 
     start: dt.date = DEFAULT_START
@@ -47,7 +42,6 @@ class Scope:
     categories: tuple[str, ...] | None = CATEGORIES
     kpi: str = "official"
     movements: str = "all"
-    mes_lag_months: int | None = None
 
     def __post_init__(self) -> None:
         if self.start is None or self.end is None:

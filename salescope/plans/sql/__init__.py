@@ -1,8 +1,7 @@
 """SQL statements that state what some queries return, for checking them on another engine.
 
 Each ``<query>.sql`` file reads the tables as views named after them (``dm_venta``,
-``dm_cliente``, ...) and is written independently of the Spark plan, as literal joins and
-groupings, so that agreement between the two is evidence that both are right.
+``dm_cliente``, ...). It says in plain joins and groupings what the query returns.
 """
 
 from __future__ import annotations

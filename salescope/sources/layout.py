@@ -49,7 +49,7 @@ REJECT_RULES = (
     ("missing_key", lambda: F.col("numero_documento_venta").isNull() | F.col("posicion_venta").isNull()),
     ("missing_fecha_venta", lambda: F.col("fecha_venta").isNull()),
     ("missing_mes", lambda: F.col(MONTH).isNull()),
-    ("bad_mes_format", lambda: ~F.col(MONTH).rlike("^[0-9]{6}$")),
+    ("bad_mes_format", lambda: ~F.col(MONTH).rlike(r"^[0-9]{6}\z")),
     ("mes_not_sale_month", lambda: F.col(MONTH) != month_key("fecha_venta")),
 )
 

@@ -63,6 +63,8 @@ def upsert_by_key(
 ) -> None:
     """Insert or replace rows of the table at ``path`` by ``key``.
 
+    All old rows of a key go, however many it had, so pass the complete new rows of each key.
+
     Existing rows whose key appears in ``new`` are dropped and the new rows added, bucket by
     bucket; buckets ``new`` does not touch are not rewritten. The merged buckets are checkpointed
     to the shared checkpoint folder before the overwrite, so the write never reads the files it

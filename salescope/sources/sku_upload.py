@@ -17,7 +17,7 @@ from salescope.functions.columns import q
 
 # A usable SKU: one to eighteen ASCII digits once the surrounding blanks are removed, so that it
 # always fits a bigint. Leading zeros are allowed.
-SKU_PATTERN = "^[0-9]{1,18}$"
+SKU_PATTERN = r"^[0-9]{1,18}\z"
 KEY_COLUMNS = ("numero_fila", "sku")
 
 

@@ -64,8 +64,8 @@ def start_monthly_close(
 ) -> StreamingQuery:
     """Start the monthly-close stream over the load files arriving in ``landing``.
 
-    Lines outside the period ``start``..``end`` or the KPI condition are ignored; the rest are
-    split into on-time partial totals under ``out/partials`` and late lines under ``out/late``.
+    Every late line goes to ``out/late``, unchanged. On-time lines within the period
+    ``start``..``end`` and the KPI condition are summed to partial totals under ``out/partials``.
     """
     measures = list(CORE_MEASURES.values())
 
@@ -74,10 +74,9 @@ def start_monthly_close(
         # recomputed from the same files, so the outputs do not change.
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            lines = _scope(batch, start, end, kpi).withColumn("_late", is_late(lateness_days))
-            late = lines.where(F.col("_late")).drop("_late")
-            late.write.mode("overwrite").parquet(f"{out}/{LATE}/batch_id={batch_id}")
-            partial = lines.where(~F.col("_late")).groupBy(*KEYS).agg(*[F.sum(q(m)).alias(m) for m in measures])
+            batch.where(is_late(lateness_days)).write.mode("overwrite").parquet(f"{out}/{LATE}/batch_id={batch_id}")
+            on_time = _scope(batch.where(~is_late(lateness_days)), start, end, kpi)
+            partial = on_time.groupBy(*KEYS).agg(*[F.sum(q(m)).alias(m) for m in measures])
             partial.write.mode("overwrite").parquet(f"{out}/{PARTIALS}/batch_id={batch_id}")
             seen = batch.agg(F.max("fecha_carga").alias("ultima_carga"))
             seen.write.mode("overwrite").parquet(f"{out}/{PROGRESS}/batch_id={batch_id}")

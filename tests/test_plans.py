@@ -66,20 +66,3 @@ def test_month_layout_prunes_folders(spark, tmp_path):
     plan = plan_text(scan_months(back, "202501", "202503"))
     partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
     assert partition_filters and "202501" in partition_filters[0]
-
-
-def test_pruned_scope_adds_a_partition_filter(spark, tmp_path):
-    star = load_star(spark, os.path.join(data_root(), "sf0.001"))
-    path = str(tmp_path / "fact")
-    layout.write_monthly_sales(star.sales, path)
-    laid_out = star.__class__(
-        sales=layout.read_monthly_sales(spark, path, star.sales.schema),
-        customers=star.customers,
-        materials=star.materials,
-        skus=star.skus,
-    )
-    from salescope.plans.scope import DEFAULT_SCOPE
-
-    plan = plan_text(reports.brand_pack_monthly(laid_out, DEFAULT_SCOPE.with_(mes_lag_months=3)))
-    partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line and "mes" in line]
-    assert partition_filters and "202501" in partition_filters[0] and "202703" in partition_filters[0]
