@@ -10,10 +10,10 @@ character.
 from __future__ import annotations
 
 import hashlib
-import os.path
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from urllib.parse import quote, unquote
 
 import pandas as pd
@@ -29,6 +29,7 @@ _ESCAPED = re.compile(r"([<\[])\\(\\*)(?=/?s>|/?INST\]|/?ROLE[ \]])")
 _TURN = re.compile(r"<s>\[INST\] (.*?) \[/INST\]|<s>\[ROLE ([^\]]*)\] (.*?) \[/ROLE\]|(.*?)</s>", re.DOTALL)
 
 
+@lru_cache(maxsize=2_000)
 def escape(text: str) -> str:
     """The text with every control string broken by a backslash; other texts stay as they are."""
     return _CONTROL.sub(r"\1\\\2", text)
@@ -76,8 +77,14 @@ class Rendered:
     rewrites_history: bool
 
 
-def _common(a: str, b: str) -> int:
-    return len(os.path.commonprefix((a, b)))
+def _common(a: str, b: str, *, from_end: bool = False) -> int:
+    """Length of the longest common beginning, or end, of two strings."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        same = a[-middle:] == b[-middle:] if from_end else a[:middle] == b[:middle]
+        low, high = (middle, high) if same else (low, middle - 1)
+    return low
 
 
 def render(messages: list[Message], template: Template = instruction_template) -> Rendered:
@@ -96,7 +103,7 @@ def render(messages: list[Message], template: Template = instruction_template) -
             rewrites, start = True, _common(before, after)
         one, two = (template([*messages[:k], {**message, "content": c}]) for c in ("aa", "bb"))
         head = _common(one, two)
-        tail = _common(one[:head - 1 if head else None:-1], two[:head - 1 if head else None:-1])
+        tail = _common(one[head:], two[head:], from_end=True)
         shown = len(one) - tail - head == 2
         turn_spans.append((start, len(after)))
         text_spans.append((head, len(after) - tail) if shown else None)
