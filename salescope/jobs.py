@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import audits, customers
 from salescope.operators.filters import scan_months
-from salescope.plans import monthly, reports
+from salescope.plans import commercial, monthly, reports
 from salescope.plans.scope import ALL_TERRITORIES, DEFAULT_SCOPE
 from salescope.session import run_folder
 from salescope.sources import layout, sinks, sku_upload
@@ -193,8 +193,7 @@ def sales_after_closure_audit(spark: SparkSession, tables_dir: str) -> DataFrame
     return monthly.sales_after_closure(_sales(spark, tables_dir), read_named(spark, tables_dir, CUSTOMERS))
 
 
-# The line statuses kept as final and valid: C is the only status of a closed, billed line the
-# data shows in volume; the others (A, B, X) are open, blocked or cancelled states.
+# The line statuses kept as final and valid. That C alone is final is an assumption.
 VALID_LINE_STATUSES = ("C",)
 
 
@@ -203,6 +202,41 @@ def valid_line_status_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly.valid_lines(_sales(spark, tables_dir), VALID_LINE_STATUSES)
 
 
+# ---------------------------------------------------------------------------------------------
+# Coverage, turnover, prices and growth.
+
+
+def brand_coverage_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each gerencia's buying customers that bought each brand, per month."""
+    return commercial.brand_coverage(_sales(spark, tables_dir), read_named(spark, tables_dir, SKUS))
+
+
+def customer_lifecycle_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers won, kept, recovered and lost each month, with their net revenue."""
+    return commercial.customer_lifecycle(_sales(spark, tables_dir))
+
+
+def customer_price_dispersion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of the customers' final prices per case, per month and material."""
+    return commercial.customer_price_dispersion(_sales(spark, tables_dir))
+
+
+def price_volume_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each gerencia's change in discounted sales, split into volume, price and mix."""
+    return commercial.price_volume_mix(_sales(spark, tables_dir))
+
+
+def sku_master_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products by creation month: how many the SKU master classifies, and what the rest sold."""
+    materials, skus = (read_named(spark, tables_dir, t) for t in (MATERIALS, SKUS))
+    return commercial.sku_master_freshness(materials, skus, _sales(spark, tables_dir))
+
+
+def territory_evolution_by_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth of each territory against the year before, under every territory basis."""
+    return commercial.territory_evolution(_sales(spark, tables_dir), read_named(spark, tables_dir, CUSTOMERS))
+
+
 # ---------------------------------------------------------------------------------------------
 # Audits.
 

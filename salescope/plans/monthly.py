@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import differs, per_case, q
+from salescope.functions.columns import calendar_parts, differs, per_case, q
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows
 from salescope.operators.filters import (
@@ -36,14 +36,6 @@ from salescope.plans.scope import ALL_TERRITORIES, CREDIT_NOTE, DEFAULT_SCOPE, S
 TOTALS = {"CF": "caja_fisica", "GSI": "gsi", "DSCTO": "descuento", "NR": "nr"}
 
 
-def calendar(level: str = "month") -> list[Column]:
-    d = F.col("fecha_venta")
-    cols = [F.date_format(d, "yyyy").alias("ano"), F.date_format(d, "MM").alias("mes")]
-    if level == "day":
-        cols.append(F.date_format(d, "dd").alias("dia"))
-    return cols
-
-
 def _totals(measures: dict[str, str] = TOTALS, lines: str | None = "lineas") -> list[Column]:
     aggs = [F.count(F.lit(1)).alias(lines)] if lines else []
     return aggs + [F.sum(q(src)).alias(out) for out, src in measures.items()]
@@ -61,7 +53,7 @@ def customer_material_month(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> D
 
 def discount_breakdown_monthly(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Total, channel, promotion and combo discounts and the unexplained rest per month and gerencia."""
-    lines = scope_sales(sales, scope).select(*calendar(), "gerencia", "descuento", "descuento_canal", "descuento_promocion", "descuento_combo")
+    lines = scope_sales(sales, scope).select(*calendar_parts(), "gerencia", "descuento", "descuento_canal", "descuento_promocion", "descuento_combo")
     return discount_breakdown(lines, ["ano", "mes", "gerencia"])
 
 
@@ -70,7 +62,7 @@ def extended_measures_monthly(
 ) -> DataFrame:
     """Sums of the fact's other amount columns per month and gerencia."""
     measures = list(measures)
-    lines = scope_sales(sales, scope).select(*calendar(), "gerencia", *measures)
+    lines = scope_sales(sales, scope).select(*calendar_parts(), "gerencia", *measures)
     return extended_measures(lines, ["ano", "mes", "gerencia"], measures)
 
 
@@ -92,12 +84,12 @@ def territory_basis_totals(
     keys = ["ano", "mes", "direccion", "gerencia"]
     if basis != "current":
         d, g = TERRITORY_BASES[basis]
-        picked = lines.select(*calendar(), q(d).alias("direccion"), q(g).alias("gerencia"), *TOTALS.values())
+        picked = lines.select(*calendar_parts(), q(d).alias("direccion"), q(g).alias("gerencia"), *TOTALS.values())
         return picked.groupBy(*keys).agg(*_totals())
     if customers is None:
         raise ValueError("the current basis needs the customer master")
     types = measure_types(sales, TOTALS.values())
-    per_customer = lines.groupBy(*calendar(), "cliente_id").agg(
+    per_customer = lines.groupBy(*calendar_parts(), "cliente_id").agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(m).alias(m) for m in TOTALS.values()]
     )
     current = current_customer_rows(customers, ["direccion", "gerencia"]).withColumnRenamed("cliente_id", "_k_cli")
@@ -118,7 +110,7 @@ def movement_policy_totals(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
     agr = F.col("agrupador")
     klass = F.when(agr == SALE, "sale").when(agr == CREDIT_NOTE, "credit").otherwise("other")
     lines = scope_sales(sales, scope.with_(movements="all"))
-    by_class = lines.groupBy(*calendar(), klass.alias("_class")).agg(*_totals(lines="_n"))
+    by_class = lines.groupBy(*calendar_parts(), klass.alias("_class")).agg(*_totals(lines="_n"))
     policy_classes = {"all": ("sale", "credit", "other"), "sales": ("sale",), "net": ("sale", "credit")}
     stacked = by_class.select(
         "*",
@@ -134,7 +126,7 @@ def movement_policy_totals(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> Da
 def document_class_totals(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Monthly totals per document class derived from the SAP document type."""
     lines = classify_documents(scope_sales(sales, scope))
-    return lines.groupBy(*calendar(), "document_class").agg(*_totals())
+    return lines.groupBy(*calendar_parts(), "document_class").agg(*_totals())
 
 
 def kpi_flag_split(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -142,7 +134,7 @@ def kpi_flag_split(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     included); the two statuses partition the scope."""
     lines = scope_sales(sales, scope.with_(kpi="all"))
     status = F.when(F.col("indicadores_comerciales") == 1, "official").otherwise("excluded")
-    return lines.groupBy(*calendar(), status.alias("kpi_status")).agg(*_totals())
+    return lines.groupBy(*calendar_parts(), status.alias("kpi_status")).agg(*_totals())
 
 
 def weekly_territory_totals(sales: DataFrame, scope: Scope = ALL_TERRITORIES) -> DataFrame:
@@ -159,7 +151,7 @@ def credit_note_share(sales: DataFrame, scope: Scope = ALL_TERRITORIES) -> DataF
     types = measure_types(sales, ["gsi"])
     lines = scope_sales(sales, scope)
     agr = F.col("agrupador")
-    totals = lines.groupBy(*calendar(), "gerencia").agg(
+    totals = lines.groupBy(*calendar_parts(), "gerencia").agg(
         F.sum(F.when(agr == SALE, F.col("gsi"))).cast(types["gsi"]).alias("GSI_venta"),
         F.sum(F.when(agr == CREDIT_NOTE, F.col("gsi"))).cast(types["gsi"]).alias("GSI_nc"),
     )
@@ -170,7 +162,7 @@ def credit_note_share(sales: DataFrame, scope: Scope = ALL_TERRITORIES) -> DataF
 def active_customers_monthly(sales: DataFrame, scope: Scope = DEFAULT_SCOPE.with_(movements="sales")) -> DataFrame:
     """Distinct buying customers per month and gerencia (exact)."""
     lines = scope_sales(sales, scope)
-    return lines.groupBy(*calendar(), "gerencia").agg(F.count_distinct("cliente_id").alias("clientes"))
+    return lines.groupBy(*calendar_parts(), "gerencia").agg(F.count_distinct("cliente_id").alias("clientes"))
 
 
 def active_customers_monthly_approx(
@@ -181,7 +173,7 @@ def active_customers_monthly_approx(
     No customer id is shuffled: each task sends one sketch per group.
     """
     lines = scope_sales(sales, scope)
-    return lines.groupBy(*calendar(), "gerencia").agg(approx_distinct(F.col("cliente_id"), lg_k).alias("clientes_aprox"))
+    return lines.groupBy(*calendar_parts(), "gerencia").agg(approx_distinct(F.col("cliente_id"), lg_k).alias("clientes_aprox"))
 
 
 def compare_porte(lines: DataFrame, grain: Sequence[str | Column]) -> DataFrame:
@@ -199,7 +191,7 @@ def compare_porte(lines: DataFrame, grain: Sequence[str | Column]) -> DataFrame:
 
 def porte_comparison(sales: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """:func:`compare_porte` per month and material over a scope."""
-    return compare_porte(scope_sales(sales, scope), [*calendar(), F.col("material_id")])
+    return compare_porte(scope_sales(sales, scope), [*calendar_parts(), F.col("material_id")])
 
 
 def customer_territory_moves(sales: DataFrame, customers: DataFrame, scope: Scope = ALL_TERRITORIES) -> DataFrame:
