@@ -90,7 +90,7 @@ class ToxicityModel:
 
 
 def density(texts: Iterable[str], machine: ahocorasick.Automaton) -> list[float]:
-    """Summed weight of the hits of each text, divided by the logarithm of its number of words."""
+    """Summed weight of the hits of each text, divided by the square root of its number of words."""
     found = []
     for text in texts:
         folded = fold(text)
@@ -101,13 +101,16 @@ def density(texts: Iterable[str], machine: ahocorasick.Automaton) -> list[float]
             for end, (size, weight) in hits
             if weight is not None and not any(a <= end - size and end <= b for a, b in spared)
         )
-        found.append(total / math.log2(8 + folded.count(" ")))
+        found.append(total / math.sqrt(8 + len(folded.split())))
     return found
 
 
-def _beginnings(text: str, longest: int) -> set[str]:
-    words = set(fold(text).split())
-    return {" " + w[:k] for w in words for k in range(3, min(len(w), longest) + 1)}
+def _beginnings(text: str, longest: int) -> Counter[str]:
+    """How many words start with each beginning; the empty one stands for all words."""
+    words = fold(text).split()
+    found = Counter(" " + w[:k] for w in words for k in range(3, min(len(w), longest) + 1))
+    found[""] = len(words)
+    return found
 
 
 def learn_lexicon(
@@ -115,36 +118,39 @@ def learn_lexicon(
 ) -> dict[str, float]:
     """Word beginnings that mark toxic texts, with their log-odds as weights.
 
-    ``texts`` has columns text and label. An entry must occur in ``min_texts`` toxic texts, with a
-    log-likelihood ratio of at least ``min_evidence`` against its share in clean ones. Among
+    ``texts`` has columns text and label. An entry must occur in ``min_texts`` toxic texts, and its
+    share of their words must exceed its share of clean texts' words with a log-likelihood ratio
+    of at least ``min_evidence``; shares of words do not favour what long texts hold by chance. Among
     beginnings found in the same texts only the longest is kept, and none that extends another entry.
     """
 
     def counted(kept: set[str] | None):
         def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            found: Counter[str] = Counter()
+            holding: Counter[str] = Counter()
+            words: Counter[str] = Counter()
             for batch in batches:
                 for text in batch["text"]:
-                    parts = _beginnings(text, longest)
-                    found.update(parts if kept is None else parts & kept)
-            yield pd.DataFrame(list(found.items()), columns=["part", "n"])
+                    found = _beginnings(text, longest)
+                    if kept is not None:
+                        found = {part: found[part] for part in found.keys() & kept}
+                    holding.update(found.keys())
+                    words.update(found)
+            yield pd.DataFrame([(part, n, words[part]) for part, n in holding.items()], columns=["part", "texts", "words"])
 
         return count
 
-    sizes = {row.label: row["count"] for row in texts.groupBy("label").count().collect()}
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    def by_part(label: int, kept: set[str] | None) -> DataFrame:
+        rows = texts.where(F.col("label") == label).select("text").mapInPandas(counted(kept), "part string, texts long, words long")
+        return rows.groupBy("part").agg(F.sum("texts").alias("texts"), F.sum("words").alias("words"))
+
+    frequent = by_part(1, None).where(F.col("texts") >= min_texts).orderBy(F.desc("texts"), "part").limit(max_entries + 1).collect()
+    holding = {row.part: row.texts for row in frequent}
+    toxic = {row.part: row.words for row in frequent}
+    clean = {row.part: row.words for row in by_part(0, set(toxic)).collect()}
+    n_toxic, n_clean = toxic.pop("", 0), clean.pop("", 0)
     if not n_toxic or not n_clean:
         return {}
-    by_part = lambda label, kept: (
-        texts.where(F.col("label") == label).select("text")
-        .mapInPandas(counted(kept), "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
-    )
-    toxic = {
-        r.part: r.n
-        for r in by_part(1, None).where(F.col("n") >= min_texts).orderBy(F.desc("n"), "part").limit(max_entries).collect()
-    }
-    clean = {r.part: r.n for r in by_part(0, set(toxic)).collect()}
-    extended = {p[:-1] for p, n in toxic.items() if toxic.get(p[:-1]) == n}
+    extended = {p[:-1] for p in toxic if holding.get(p[:-1]) == holding[p]}
     weights: dict[str, float] = {}
     for part in sorted(toxic, key=len):
         a, b = toxic[part], clean.get(part, 0)
