@@ -1,9 +1,9 @@
 """Removal of passages that an earlier document already holds.
 
-Texts are cut into units at line ends and sentence ends. A unit is normalised and hashed, and the
-digests are grouped over the whole corpus. Every occurrence but the earliest ranked one counts as
-repeated. Neighbouring repeated units are joined, and runs that are long enough are removed. The
-offsets of what was removed refer to the original text.
+Texts are cut at line ends and sentence ends. Each piece is normalised and hashed, and the
+digests are grouped over the whole corpus. Every occurrence but the earliest ranked one counts as repeated. Neighbouring
+repeated units are joined, and runs that are long enough are removed. Only repeated words are
+removed. The offsets of what was removed refer to the original text.
 """
 
 from __future__ import annotations
@@ -25,32 +25,46 @@ _WORD = re.compile(r"\w+")
 
 
 def units_of(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """(digest, ordinal, start, end, words) of every unit with at least ``min_words`` words.
+    """(digest, place of the first word, words, start, end) of every unit of a text.
 
-    The digest ignores case, punctuation and the kind of white space.
+    A unit is a line or sentence of at least ``min_words`` words. The digest ignores case,
+    punctuation and the kind of white space.
     """
     start, lowered = 0, text.lower()
     lowered = lowered if len(lowered) == len(text) else text
-    ends = [*(m.span() for m in _UNIT_END.finditer(text)), (len(text), len(text))]
-    for ordinal, (end, following) in enumerate(ends):
-        words = _WORD.findall(lowered, start, end)
-        if len(words) >= min_words:
-            yield xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63), ordinal, start, end, len(words)
+    words: list[str] = []
+    pieces: list[tuple[int, int, int, int]] = []
+    for end, following in [*(m.span() for m in _UNIT_END.finditer(text)), (len(text), len(text))]:
+        if found := _WORD.findall(lowered, start, end):
+            pieces.append((len(words), len(words) + len(found), start, end))
+            words += found
         start = following
+    for first, last, start, end in pieces:
+        if last - first >= min_words:
+            yield xxhash.xxh3_64_intdigest(" ".join(words[first:last])) - (1 << 63), first, last - first, start, end
 
 
-def passages(units: list[tuple[int, int, int, int]], min_words: int) -> list[tuple[int, int]]:
+def passages(units: list[tuple[int, int, int, int]], min_words: int, max_gap: int) -> list[tuple[int, int]]:
     """Spans of neighbouring repeated units that have ``min_words`` words in all.
 
-    ``units`` has (ordinal, start, end, words). One unit too short to be hashed may lie between neighbours.
+    ``units`` has (place of the first word, words, start, end). Units with at most ``max_gap`` other
+    words between them count as neighbours, but those words are in no span.
     """
-    runs: list[list[int]] = []
-    for ordinal, start, end, words in sorted(units):
-        if runs and ordinal - runs[-1][0] <= 2:
-            runs[-1] = [ordinal, runs[-1][1], end, runs[-1][3] + words]
+    runs: list[list[tuple[int, int]]] = []
+    counts: list[int] = []
+    reached = 0
+    for first, words, start, end in sorted(units):
+        if not runs or first - reached > max_gap:
+            runs.append([(start, end)])
+            counts.append(words)
         else:
-            runs.append([ordinal, start, end, words])
-    return [(start, end) for _, start, end, words in runs if words >= min_words]
+            if first > reached:
+                runs[-1].append((start, end))
+            else:
+                runs[-1][-1] = (runs[-1][-1][0], max(end, runs[-1][-1][1]))
+            counts[-1] += max(0, first + words - max(first, reached))
+        reached = max(reached, first + words)
+    return [span for run, count in zip(runs, counts) if count >= min_words for span in run]
 
 
 def remove_repeated_passages(
@@ -84,11 +98,11 @@ def remove_repeated_passages(
                 found = [list(units_of(text, min_unit_words)) for text in part["text"]]
                 rows = np.repeat(np.arange(len(part)), [len(f) for f in found])
                 out = pd.DataFrame(
-                    np.array([u for f in found for u in f], dtype=np.int64).reshape(-1, 5), columns=["digest", "ordinal", "start", "end", "words"]
+                    np.array([u for f in found for u in f], dtype=np.int64).reshape(-1, 5), columns=["digest", "first", "words", "start", "end"]
                 )
                 yield out.assign(id=part["id"].to_numpy()[rows], version=part["version"].to_numpy()[rows])
 
-    columns = f"digest long, ordinal int, start int, end int, words int, id {id_type}, version long"
+    columns = f"digest long, first int, words int, start int, end int, id {id_type}, version long"
     (
         documents.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull())
         .select(F.col(id_column).alias("id"), version.alias("version"), F.col(text_column).alias("text"))
@@ -98,15 +112,17 @@ def remove_repeated_passages(
     units = spark.read.schema(columns).parquet(folder)
     place = F.struct("id", "version", "start")
     repeated = (
-        units.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-        .where(F.col("first") != F.col("last")).select("digest", "first")
+        units.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
+        .where(F.col("earliest") != F.col("latest")).select("digest", "earliest")
     )
-    later = units.join(repeated, "digest").where(place != F.col("first"))
-    per_text = later.groupBy("id", "version").agg(F.collect_set(F.struct("ordinal", "start", "end", "words")).alias("units"))
+    later = units.join(repeated, "digest").where(place != F.col("earliest"))
+    place_and_size = ("first", "words", "start", "end")
+    per_text = later.groupBy("id", "version").agg(F.collect_set(F.struct(*place_and_size)).alias("units"))
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [passages([tuple(u[c] for c in ("ordinal", "start", "end", "words")) for u in units], min_passage_words) for units in batch["units"]]
+            repeats = ([tuple(u[c] for c in place_and_size) for u in units] for units in batch["units"])
+            found = [passages(units, min_passage_words, min_unit_words - 1) for units in repeats]
             spans = [[{"start": a, "end": b} for a, b in runs] for runs in found]
             yield batch[["id", "version"]].assign(spans=spans)[[bool(f) for f in found]]
 
