@@ -1,7 +1,8 @@
 """Removal of passages that an earlier document already holds.
 
-Texts are cut at line ends and sentence ends. Each piece is normalised and hashed, and the
-digests are grouped over the whole corpus. Every occurrence but the earliest ranked one counts as repeated. Neighbouring
+Texts are cut at line ends and sentence ends. Each piece is normalised and hashed; a short piece is
+hashed together with its neighbours, so every word belongs to some digest. The digests are grouped
+over the whole corpus. Every occurrence but the earliest ranked one counts as repeated. Neighbouring
 repeated units are joined, and runs that are long enough are removed. Only repeated words are
 removed. The offsets of what was removed refer to the original text.
 """
@@ -27,8 +28,10 @@ _WORD = re.compile(r"\w+")
 def units_of(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, int]]:
     """(digest, place of the first word, words, start, end) of every unit of a text.
 
-    A unit is a line or sentence of at least ``min_words`` words. The digest ignores case,
-    punctuation and the kind of white space.
+    A unit is a line or sentence of at least ``min_words`` words. A shorter one is joined to as many
+    of the next ones as it takes, and also to as many of the previous ones. So a repeated passage
+    has the same units whatever stands before and after it. The digest ignores case, punctuation
+    and the kind of white space.
     """
     start, lowered = 0, text.lower()
     lowered = lowered if len(lowered) == len(text) else text
@@ -39,9 +42,20 @@ def units_of(text: str, min_words: int) -> Iterator[tuple[int, int, int, int, in
             pieces.append((len(words), len(words) + len(found), start, end))
             words += found
         start = following
-    for first, last, start, end in pieces:
+    units: list[tuple[int, int]] = []
+    for k, (first, last, _, _) in enumerate(pieces):
+        i = j = k
+        if last - first < min_words:
+            while j + 1 < len(pieces) and pieces[j][1] - first < min_words:
+                j += 1
+            while i and last - pieces[i][0] < min_words:
+                i -= 1
+            units.append((i, k))
+        units.append((k, j))
+    for i, j in dict.fromkeys(units):
+        first, last = pieces[i][0], pieces[j][1]
         if last - first >= min_words:
-            yield xxhash.xxh3_64_intdigest(" ".join(words[first:last])) - (1 << 63), first, last - first, start, end
+            yield xxhash.xxh3_64_intdigest(" ".join(words[first:last])) - (1 << 63), first, last - first, pieces[i][2], pieces[j][3]
 
 
 def passages(units: list[tuple[int, int, int, int]], min_words: int, max_gap: int) -> list[tuple[int, int]]:
