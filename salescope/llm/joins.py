@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.session import run_folder
+from salescope.session import checkpoint_root, run_folder
 
 
 def stored(rows: DataFrame, name: str, *, max_broadcast_rows: int = 500_000) -> DataFrame:
@@ -19,3 +19,11 @@ def stored(rows: DataFrame, name: str, *, max_broadcast_rows: int = 500_000) ->
     rows.write.parquet(folder)
     found = spark.read.schema(rows.schema).parquet(folder)
     return F.broadcast(found) if found.count() <= max_broadcast_rows else found
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared checkpoint folder, so that a lost executor costs no earlier step."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(rows.sparkSession))
+    return rows.checkpoint()

@@ -11,6 +11,7 @@ from salescope.llm import (
     byte_dedup,
     chat_render,
     decontamination,
+    fill_in_middle,
     jaccard_join,
     mixing,
     passage_dedup,
@@ -18,6 +19,7 @@ from salescope.llm import (
     robust_outliers,
     token_counts,
     toxicity,
+    vector_join,
 )
 from salescope.llm.training_rows import fold_of, labelled_texts
 
@@ -100,3 +102,13 @@ def mix(documents: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sampled documents with their sampling probability."""
     return mix(_table(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document in fill-in-the-middle form and of the text restored from it."""
+    return fill_in_middle.summary(fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and classes of near-duplicate embeddings."""
+    return vector_join.near_vectors(_table(spark, tables_dir, "embeddings"))
