@@ -55,11 +55,14 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 class _Group:
-    """The vectors whose links one task adds up, compared with all that pass by."""
+    """The vectors that one task holds, compared with each other and with all that pass by."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block: int, cosine: float, spaces: Subspaces):
-        self.ids, self.block, self.cosine, self.spaces = ids, block, cosine, spaces
+    def __init__(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, block: int, cosine: float, spaces: Subspaces):
+        self.ids, self.copies, self.block, self.cosine, self.spaces = ids, copies, block, cosine, spaces
         self.turned = _units(vectors) @ spaces.rotation
+        part = self.turned[:, spaces.blocks[block]]
+        # Times (b, |b|^2, 1) these rows give squared distances.
+        self.rough = np.column_stack([-2 * part, np.ones(len(part)), (part * part).sum(1)]).astype(np.float32)
         self.links = np.zeros(len(ids), np.int64)
         self.names = np.arange(len(ids))
 
@@ -68,23 +71,32 @@ class _Group:
         a, b = self.turned[mine][:, columns], others[:, columns]
         return (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * (a @ b.T) <= self.spaces.budgets[block]
 
-    def meet(self, ids: np.ndarray, copies: np.ndarray, vectors: np.ndarray, *, tile: int = 500) -> tuple[np.ndarray, np.ndarray]:
-        """Count the group's links with these vectors, each of which stands for ``copies`` equal ones.
+    def meet(self, ids: np.ndarray, copies: np.ndarray, turned: np.ndarray, first: int | None = None, *, tile: int = 500) -> pa.RecordBatch:
+        """Add up the links with these vectors, each of which stands for ``copies`` equal ones.
 
-        Returns the identifiers of those that have links, and one linked vector of the group for each.
+        ``first`` is given for vectors of the group itself, where they begin in it; each then meets
+        only those before it. Returns (id, links, other): the links of these vectors, and one linked
+        vector of the group for each.
         """
-        turned = _units(vectors) @ self.spaces.rotation
-        partner = np.full(len(ids), -1)
-        for start in range(0, len(self.ids), tile):
-            mine = np.arange(start, min(start + tile, len(self.ids)))
-            close = self._within_share(mine, turned, self.block)
-            rows, theirs = np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
-            mine = mine[rows]
-            linked = close[np.ix_(rows, theirs)] & (self.turned[mine] @ turned[theirs].T >= self.cosine)
-            linked &= self.ids[mine][:, None] != ids[theirs]
-            for earlier in range(self.block if linked.any() else 0):
+        part = turned[:, self.spaces.blocks[self.block]]
+        rough = np.column_stack([part, (part * part).sum(1), np.ones(len(part))]).astype(np.float32).T
+        links, partner = np.zeros(len(ids), np.int64), np.full(len(ids), -1)
+        for start in range(0, len(self.ids) if first is None else first + len(ids), tile):
+            # Rounding to single precision can't hide a pair within this margin.
+            close = self.rough[start : start + tile] @ rough <= self.spaces.budgets[self.block] + 1e-5
+            if not close.any():
+                continue
+            mine, theirs = start + np.flatnonzero(close.any(1)), np.flatnonzero(close.any(0))
+            linked = self.turned[mine] @ turned[theirs].T >= self.cosine
+            if first is not None:
+                linked &= mine[:, None] < first + theirs
+            if not linked.any():
+                continue
+            linked &= self._within_share(mine, turned[theirs], self.block)
+            for earlier in range(self.block):
                 linked &= ~self._within_share(mine, turned[theirs], earlier)
             self.links[mine] += linked @ copies[theirs]
+            links[theirs] += self.copies[mine] @ linked
             for column in np.flatnonzero(linked.any(0)):
                 other = theirs[column]
                 partners = mine[linked[:, column]]
@@ -93,8 +105,8 @@ class _Group:
                 names = np.append(self.names[partners], self.names[partner[other]])
                 if (names != names[0]).any():
                     self.names[np.isin(self.names, names)] = names.min()
-        seen = np.flatnonzero(partner >= 0)
-        return ids[seen], self.ids[partner[seen]]
+        seen = np.flatnonzero(links)
+        return _link_rows(ids[seen], links[seen], self.ids[partner[seen]])
 
 
 def _link_rows(ids: np.ndarray, links: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
@@ -197,48 +209,47 @@ def _joined(folded: DataFrame, spaces: Subspaces, size: int, cosine: float, grou
             ids = batch.column("id").to_numpy().astype(np.uint64)
             drawn = (ids * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
             for (block, number), parts in groups.items():
-                x = along[:, block]
-                inside = ranges(x, block) == number
-                reached = inside | (ranges(x - reach[block], block) == number) | (ranges(x + reach[block], block) == number)
-                rows = np.flatnonzero(reached)
-                picked = batch.take(pa.array(rows))
+                mine = ranges(along[:, block], block) == number
+                # A pair meets once: in the lower range, or in the lower group of the same range.
+                above = ranges(along[:, block] - reach[block], block) == number
                 for k, group in enumerate(parts):
-                    own = inside[rows] & (drawn[rows] % np.uint64(len(parts)) == k)
+                    part = drawn % np.uint64(len(parts))
+                    rows = np.flatnonzero(np.where(mine, part >= k, above))
+                    picked = batch.take(pa.array(rows))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), group, np.int32)), pa.array(np.full(len(rows), block, np.int32)), pa.array(own), *picked.columns],
+                        [
+                            pa.array(np.full(len(rows), group, np.int32)), pa.array(np.full(len(rows), block, np.int32)),
+                            pa.array((mine & (part == k))[rows]), *picked.columns,
+                        ],
                         names=["group", "block", "own", *picked.schema.names],
                     )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The vectors of one group come first, then the others that they may link with."""
+        """A group's own vectors come first, then those that pass by."""
         own: list[pa.RecordBatch] = []
         group = None
         for batch in batches:
             n_own = batch.column("own").true_count
-            own.append(batch.slice(0, n_own))
-            if n_own == len(batch):
+            own += [batch.slice(0, n_own)] if n_own else []
+            if n_own == len(batch) or not own:
                 continue
-            if group is None:
-                group = yield from started(own)
-            yield from met(group, batch.slice(n_own))
-        if group is None and own:
-            group = yield from started(own)
-        if group is not None:
-            held = np.flatnonzero(group.links)
-            yield _link_rows(group.ids[held], group.links[held], group.ids[group.names[held]])
-
-    def started(own: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(own)
-        ids = table.column("id").to_numpy()
+            group = group or held(own)
+            passing = batch.slice(n_own)
+            turned = _units(_matrix(passing.column("vector"), size)) @ spaces.rotation
+            yield group.meet(passing.column("id").to_numpy(), passing.column("copies").to_numpy(), turned)
+        if not own:
+            return
+        group = group or held(own)
+        for first in range(0, len(group.ids), 2_000):
+            some = slice(first, first + 2_000)
+            yield group.meet(group.ids[some], group.copies[some], group.turned[some], first)
+        linked = np.flatnonzero(group.links)
+        yield _link_rows(group.ids[linked], group.links[linked], group.ids[group.names[linked]])
+
+    def held(own: list[pa.RecordBatch]) -> _Group:
+        ids, copies = (np.concatenate([b.column(c).to_numpy() for b in own]) for c in ("id", "copies"))
         vectors = np.concatenate([_matrix(b.column("vector"), size) for b in own])
-        group = _Group(ids, vectors, own[0].column("block")[0].as_py(), cosine, spaces)
-        for batch in own:
-            yield from met(group, batch)
-        return group
-
-    def met(group: _Group, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, partners = group.meet(batch.column("id").to_numpy(), batch.column("copies").to_numpy(), _matrix(batch.column("vector"), size))
-        yield _link_rows(ids, np.zeros(len(ids)), partners)
+        return _Group(ids, copies, vectors, own[0].column("block")[0].as_py(), cosine, spaces)
 
     vector_type = folded.schema["vector"].dataType.simpleString()
     columns = f"group int, block int, own boolean, id long, copies long, vector {vector_type}"
