@@ -70,13 +70,14 @@ def remove_repeated_bytes(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """(id, n_bytes, removed, kept) of every document, one row per input row.
+    """(id, n_bytes, removed, kept, text) of every document, one row per input row.
 
     A byte of the UTF-8 text goes if a string of ``length`` bytes over it also starts anywhere
     else, in another document or in the same one. All strings are judged on the input. ``removed``
-    has the maximal (start, end) byte ranges that went and ``kept`` the other bytes. NULL texts are
-    empty. Identifiers must be unique and not NULL, since a row that repeats another's identifier
-    would share its ranges.
+    has the maximal (start, end) byte ranges that went and ``kept`` the other bytes. ``text`` is the
+    cleaned text: ``kept`` without the rest of characters that a cut has split. NULL texts are empty.
+    Identifiers must be unique and not NULL, since a row that repeats another's identifier would share
+    its ranges.
 
     Different stretches under one key of more than ``hot_bytes`` would not fit a task. Their
     windows are grouped one by one instead, which splits over any number of tasks.
@@ -165,10 +166,11 @@ def remove_repeated_bytes(
                 edges = [0, *(edge for pair in ranges for edge in pair), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 removed.append([{"start": a, "end": b} for a, b in ranges])
-            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["data"].map(len), "removed": removed, "kept": kept})
+            cleaned = [data.decode("utf-8", "ignore") for data in kept]
+            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["data"].map(len), "removed": removed, "kept": kept, "text": cleaned})
 
     cleaned = texts.join(covered, "id", "left").mapInPandas(
-        cut, f"id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+        cut, f"id {id_type}, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, text string"
     )
     return cleaned.withColumnRenamed("id", id_column)
 
@@ -191,10 +193,11 @@ def _repeats_of_hot_keys(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def summary(cleaned: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
-    """(id, n_bytes, n_removed, n_spans, kept_sha256) of the rows of ``remove_repeated_bytes``."""
+    """(id, n_bytes, n_removed, n_spans, kept_sha256, text) of the rows of ``remove_repeated_bytes``."""
     return cleaned.select(
         id_column, "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "text",
     )

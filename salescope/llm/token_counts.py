@@ -12,6 +12,7 @@ import json
 import os
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -64,6 +65,13 @@ class PreTokenLengths:
         return totals
 
 
+@lru_cache(maxsize=2)
+def _worker_lengths(tokenizer_json: str, words: str, sizes: bytes) -> PreTokenLengths:
+    """The lookup of this worker process, which keeps its cache from one task to the next."""
+    frequent = dict(zip(words.split("\n"), np.frombuffer(sizes, np.uint32).tolist())) if sizes else {}
+    return PreTokenLengths(tokenizer_json, frequent)
+
+
 def frequent_words(documents: DataFrame, text_column: str = "text", *, table_size: int = 65_536, per_task: int = 8_192) -> list[str]:
     """The words that most texts repeat, by their counts over all documents.
 
@@ -107,13 +115,11 @@ def token_counts(
     """
     spark = documents.sparkSession
     words = [" " + w for w in frequent_words(documents, text_column, table_size=table_size)]
-    lengths = np.array(PreTokenLengths(tokenizer_json).encode(words), dtype=np.uint16)
-    table = spark.sparkContext.broadcast(("\n".join(words), lengths))
+    lengths = np.array(PreTokenLengths(tokenizer_json).encode(words), dtype=np.uint32)
+    table = spark.sparkContext.broadcast(("\n".join(words), lengths.tobytes()))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        joined, sizes = table.value
-        frequent = dict(zip(joined.split("\n"), sizes.tolist())) if len(sizes) else {}
-        lookup = PreTokenLengths(tokenizer_json, frequent)
+        lookup = _worker_lengths(tokenizer_json, *table.value)
         for batch in batches:
             for start in range(0, len(batch), 1_000):
                 part = batch.iloc[start : start + 1_000]
