@@ -10,15 +10,18 @@ they read back from it.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import audits, customers
+from salescope.operators import audits, customers, labels, near_keys, stored_totals
 from salescope.operators.filters import scan_months
-from salescope.plans import commercial, monthly, reports
+from salescope.plans import commercial, monthly, period_sizes, reports
 from salescope.plans.scope import ALL_TERRITORIES, DEFAULT_SCOPE
 from salescope.session import run_folder
-from salescope.sources import layout, sinks, sku_upload
+from salescope.sources import layout, month_store, sinks, sku_upload
 from salescope.sources.tables import (
     CUSTOMERS,
     MATERIALS,
@@ -54,6 +57,14 @@ def monthly_grain_size_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.monthly_grain_size_approx(load_star(spark, tables_dir), DEFAULT_SCOPE)
 
 
+def report_size_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated rows of the brand/pack report for every run of months, from one stored summary per month."""
+    summaries = period_sizes.monthly_summaries(load_star(spark, tables_dir), DEFAULT_SCOPE)
+    path = run_folder(spark, "report_size_by_period")
+    summaries.write.parquet(path)
+    return period_sizes.size_periods(spark.read.schema(summaries.schema).parquet(path), DEFAULT_SCOPE)
+
+
 def brand_pack_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily brand/pack report keyed by the customer's master gerencia."""
     return reports.brand_pack_daily(load_star(spark, tables_dir), DEFAULT_SCOPE)
@@ -287,6 +298,33 @@ def freshness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.audit_freshness(sales, audits.latest_load_date(sales), max_lag_days=1)
 
 
+#: The date columns that show how current each source table is.
+SOURCE_DATES = (
+    (SALES, "fecha_venta"), (SALES, "fecha_carga"), (CUSTOMERS, "fecha_alta"), (MATERIALS, "fecha_creacion"), (SALES_EXTRACT, "fecha_carga"),
+)
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2027, 1, 11)) -> DataFrame:
+    """Age of the newest data of each source table on ``as_of``, by each of its date columns."""
+    tables = {name: read_named(spark, tables_dir, name) for name, _ in SOURCE_DATES}
+    return audits.audit_date_columns(tables, SOURCE_DATES, as_of)
+
+
+def measure_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extremes and quantiles of every amount column per stored month."""
+    return audits.measure_distribution(_sales(spark, tables_dir))
+
+
+def label_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that reports miss, with the documented label that each most likely means."""
+    return labels.suggest_labels(_sales(spark, tables_dir))
+
+
+def near_key_search(spark: SparkSession, tables_dir: str, table: str = SALES) -> DataFrame:
+    """The smallest column sets that identify 99 % of a table's different rows."""
+    return near_keys.near_keys(read_named(spark, tables_dir, table))
+
+
 def month_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored month keys against the sale date and anomes."""
     return audits.audit_month_keys(_sales(spark, tables_dir))
@@ -409,10 +447,16 @@ def month_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_month_layout_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact rewritten as one folder per mes, read back."""
-    sales = _sales(spark, tables_dir)
     path = run_folder(spark, "fact_month_layout_write")
-    layout.write_monthly_sales(sales, path)
-    return layout.read_monthly_sales(spark, path, sales.schema)
+    month_store.write_months(_sales(spark, tables_dir), path)
+    return month_store.read_months(spark, path)
+
+
+def sale_period_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines sold in the default period, read from the fact stored by month."""
+    path = run_folder(spark, "sale_period_scan")
+    month_store.write_months(_sales(spark, tables_dir), path)
+    return month_store.read_period(spark, path, DEFAULT_SCOPE.start, DEFAULT_SCOPE.end)
 
 
 def extract_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,17 +475,37 @@ def extract_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.extract_reconciliation(_sales(spark, tables_dir), read_named(spark, tables_dir, SALES_EXTRACT))
 
 
-def fact_month_replace_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The month-partitioned fact after loading the re-extract, read back.
+def extract_line_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document lines that the re-extract adds, removes or restates."""
+    return layout.extract_line_changes(_sales(spark, tables_dir), read_named(spark, tables_dir, SALES_EXTRACT))
 
-    The fact is laid out by month, invalid extract rows are quarantined, and the valid ones
-    replace exactly their months.
-    """
-    sales = _sales(spark, tables_dir)
+
+def _load_extract(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Quarantine the re-extract's invalid rows and load the valid ones into the stored fact of ``root``."""
     extract = read_named(spark, tables_dir, SALES_EXTRACT)
-    root = run_folder(spark, "fact_month_replace_load")
-    fact_path = f"{root}/dm_venta"
-    layout.write_monthly_sales(sales, fact_path)
-    layout.extract_rejects(extract).write.mode("overwrite").parquet(f"{root}/quarantine")
-    layout.replace_months(extract, fact_path, sales.columns)
-    return layout.read_monthly_sales(spark, fact_path, sales.schema)
+    layout.extract_rejects(extract).write.parquet(f"{root}/quarantine/{uuid.uuid4().hex}")
+    layout.replace_months(extract, f"{root}/{SALES}", _sales(spark, tables_dir).columns)
+
+
+def fact_month_replace_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The fact stored by month after loading the re-extract, read back.
+
+    Pass the ``root`` of an earlier run to load into the fact stored there, which writes only the
+    re-extract's months. Without it, the fact is stored by month first.
+    """
+    if root is None:
+        root = run_folder(spark, "fact_month_replace_load")
+        month_store.write_months(_sales(spark, tables_dir), f"{root}/{SALES}")
+    _load_extract(spark, tables_dir, root)
+    return month_store.read_months(spark, f"{root}/{SALES}")
+
+
+def monthly_totals_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer x material x month totals after the re-extract, of which only changed months are summed again."""
+    root = run_folder(spark, "monthly_totals_refresh")
+    lines, totals = f"{root}/{SALES}", f"{root}/totals"
+    month_store.write_months(_sales(spark, tables_dir), lines)
+    stored_totals.refresh_totals(spark, lines, totals, monthly.customer_material_month)
+    _load_extract(spark, tables_dir, root)
+    changed = stored_totals.refresh_totals(spark, lines, totals, monthly.customer_material_month)
+    return month_store.read_months(spark, totals).withColumn("mes_cambiado", month_store.is_month(F.col("mes"), changed))

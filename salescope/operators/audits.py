@@ -8,7 +8,8 @@ before it is shuffled.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -409,6 +410,59 @@ def audit_freshness(sales: DataFrame, as_of: dt.date | Column, max_lag_days: int
     return latest.select("ultima_venta", "ultima_carga", lag.alias("lag_dias"), (lag > max_lag_days).alias("atrasado"))
 
 
+def audit_date_columns(
+    tables: Mapping[str, DataFrame], columns: Sequence[tuple[str, str]], as_of: dt.date, max_lag_days: int = 1
+) -> DataFrame:
+    """How old the newest data of each (table, date column) is on ``as_of``, one row per pair.
+
+    Timestamps count as their UTC date. ``ultima_fecha`` is the latest date up to ``as_of``; later ones
+    are counted in ``futuras`` and never make a table look fresh. A column without dates is late.
+    """
+    parts = []
+    for name in dict.fromkeys(table for table, _ in columns):
+        table = tables[name]
+        own = [c for t, c in columns if t == name]
+        dates = {c: utc_date(c) if isinstance(table.schema[c].dataType, TimestampType) else q(c) for c in own}
+        future = {c: d > F.lit(as_of) for c, d in dates.items()}
+        aggs = [a for i, (c, d) in enumerate(dates.items()) for a in (
+            F.max(F.when(~future[c], d)).alias(f"_d{i}"), F.count_if(F.coalesce(future[c], F.lit(False))).alias(f"_f{i}")
+        )]
+        rows = [
+            F.struct(F.lit(name).alias("tabla"), F.lit(c).alias("columna"), F.col(f"_d{i}").alias("ultima_fecha"), F.col(f"_f{i}").alias("futuras"))
+            for i, c in enumerate(own)
+        ]
+        parts.append(table.agg(*aggs).select(_stack(rows)))
+    latest = reduce(DataFrame.unionByName, parts)
+    lag = F.datediff(F.lit(as_of), "ultima_fecha")
+    return latest.select("tabla", "columna", "ultima_fecha", lag.alias("lag_dias"), F.coalesce(lag > max_lag_days, F.lit(True)).alias("atrasado"), "futuras")
+
+
+#: The quantiles that describe a measure's distribution, by column name.
+QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+
+
+def measure_distribution(sales: DataFrame, columns: Sequence[str] | None = None, grain: str = "mes", rank_error: float = 0.002) -> DataFrame:
+    """Count, extremes and quantiles of each amount column per stored month, in one pass.
+
+    Every quantile is a value that occurs, and its rank is off by ``rank_error`` of the values at most.
+    ``columns`` defaults to all decimals with six places. NULLs are ignored; a column without values has
+    ``valores`` 0 and NULL elsewhere.
+    """
+    columns = list(columns or [f.name for f in sales.schema.fields if f.dataType == DecimalType(18, 6)])
+    aggs = [a for i, c in enumerate(columns) for a in (
+        F.count(q(c)).alias(f"_n{i}"), F.min(q(c)).alias(f"_a{i}"), F.max(q(c)).alias(f"_z{i}"),
+        F.percentile_approx(q(c).cast("double"), list(QUANTILES.values()), round(1 / rank_error)).alias(f"_q{i}"),
+    )]
+    rows = [
+        F.struct(
+            F.lit(c).alias("columna"), F.col(f"_n{i}").alias("valores"), F.col(f"_a{i}").cast("double").alias("minimo"),
+            *[F.col(f"_q{i}")[k].alias(name) for k, name in enumerate(QUANTILES)], F.col(f"_z{i}").cast("double").alias("maximo"),
+        )
+        for i, c in enumerate(columns)
+    ]
+    return sales.groupBy(q(grain)).agg(*aggs).select(grain, _stack(rows))
+
+
 def late_arrival_profile(sales: DataFrame, late_after_days: int = 1) -> DataFrame:
     """Per sale month: lines, lines loaded more than ``late_after_days`` days after the sale
     (UTC load date), the greatest delay and the gross sales that arrived late."""
@@ -441,6 +495,7 @@ def latest_load_date(sales: DataFrame) -> Column:
 
 
 __all__ = [
+    "audit_date_columns",
     "audit_freshness",
     "audit_join",
     "audit_key",
@@ -455,6 +510,7 @@ __all__ = [
     "join_coverage",
     "late_arrival_profile",
     "latest_load_date",
+    "measure_distribution",
     "load_day_summary",
     "orphan_keys",
     "product_master_conflicts",

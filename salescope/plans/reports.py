@@ -116,6 +116,11 @@ def _monthly_enriched(star: Star, scope: Scope, measures: Sequence[str]) -> Data
     )
 
 
+def report_lines(star: Star, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The scoped lines with all keys of :func:`brand_pack_monthly`, some lines pre-aggregated, and no measures."""
+    return _monthly_enriched(star, scope, [])
+
+
 def with_prices(totals: DataFrame) -> DataFrame:
     """Append ``PTR_Base``, ``Dscto_CF`` and ``PTR_Final`` computed from the summed measures."""
     return totals.select("*", *price_columns())

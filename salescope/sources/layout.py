@@ -1,50 +1,17 @@
-"""The month-partitioned layout of the sales fact, and loading re-extracts into it.
-
-The fact is stored as one folder per stored ``mes`` so that a month filter lists and reads only
-the folders asked for. Writes use dynamic partition overwrite: a job replaces exactly the months
-present in what it writes and never touches the others, so a rerun after a failure converges to
-the same table.
-"""
+"""Re-extracts of the sales fact: validation, reconciliation and loading into the stored months."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from salescope.functions.columns import month_key, q
+from salescope.functions.columns import month_key, null_aware_tuple, q
 from salescope.operators.enrich import broadcast_if_bounded
 from salescope.operators.measures import sum_type
+from salescope.sources.month_store import MONTH, write_months
 
-MONTH = "mes"
 LOAD_ID = "id_carga"
 
-
-def write_monthly_sales(sales: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write the fact partitioned by ``mes``, replacing only the months ``sales`` holds.
-
-    ``sales`` must hold whole months: a month it touches is replaced by what it carries. Rows are
-    rebalanced by month before writing: each task writes few month folders, and adaptive
-    execution splits a month too large for one task instead of sending it to one writer.
-    """
-    (
-        sales.hint("rebalance", MONTH)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH)
-        .parquet(path)
-    )
-
-
-def read_monthly_sales(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a month-partitioned fact with its own schema, so ``mes`` stays a string and the
-    columns keep their order; a filter on ``mes`` prunes folders."""
-    return spark.read.schema(schema).parquet(path).select(*[q(f.name) for f in schema.fields])
-
-
-# ---------------------------------------------------------------------------------------------
-# Re-extracts.
-
 REJECT_RULES = (
     ("missing_key", lambda: F.col("numero_documento_venta").isNull() | F.col("posicion_venta").isNull()),
     ("missing_fecha_venta", lambda: F.col("fecha_venta").isNull()),
@@ -74,13 +41,13 @@ def valid_extract(extract: DataFrame) -> DataFrame:
 
 
 def replace_months(extract: DataFrame, path: str, columns: list[str]) -> None:
-    """Load a re-extract into a month-partitioned fact at ``path``.
+    """Load a re-extract into the fact stored by month at ``path``.
 
-    Valid rows replace exactly the months they carry; every other month's folder is left as it
-    is. Invalid rows are left out (see :func:`extract_rejects`). Running it twice with the same
+    Valid rows replace exactly the months they carry, all at once; the folders of other months are not
+    touched. Invalid rows are left out (see :func:`extract_rejects`). Running it twice with the same
     extract gives the same table.
     """
-    write_monthly_sales(valid_extract(extract).select(*[q(c) for c in columns]), path)
+    write_months(valid_extract(extract).select(*[q(c) for c in columns]), path)
 
 
 def extract_reconciliation(sales: DataFrame, extract: DataFrame) -> DataFrame:
@@ -114,3 +81,41 @@ def extract_reconciliation(sales: DataFrame, extract: DataFrame) -> DataFrame:
         "NR_actual",
         "NR_nuevo",
     )
+
+
+def extract_line_changes(sales: DataFrame, extract: DataFrame) -> DataFrame:
+    """What loading a re-extract would change, one row per document line that differs.
+
+    For the months that valid extract rows carry, ``cambio`` is ``nueva`` or ``eliminada`` for lines on
+    one side only, ``cambiada`` if their different whole rows differ, and ``copias`` if only the number of
+    copies does. Counts and sums show both sides. Rows are compared by a 128-bit hash and counted once per
+    distinct row first, so a line with many copies is no burden.
+    """
+    key = [MONTH, "numero_documento_venta", "posicion_venta"]
+    sums = {"GSI": "gsi", "NR": "nr"}
+    valid = valid_extract(extract).select(*[q(c) for c in sales.columns])
+    months = F.broadcast(valid.select(MONTH).distinct())
+    row = null_aware_tuple(sales.columns)
+
+    def side(lines: DataFrame, after: bool) -> DataFrame:
+        return lines.select(*key, "gsi", "nr", F.xxhash64(row).alias("_h1"), F.xxhash64(F.lit(1), row).alias("_h2"), F.lit(after).alias("_after"))
+
+    both = side(sales.join(months, MONTH, "left_semi"), False).unionAll(side(valid, True))
+    parts = {"antes": ~F.col("_after"), "despues": F.col("_after")}
+    distinct = both.groupBy(*key, "_h1", "_h2").agg(
+        *[F.count_if(when).alias(f"_n_{name}") for name, when in parts.items()],
+        *[F.sum(F.when(when, F.col(c))).alias(f"_{out}_{name}") for out, c in sums.items() for name, when in parts.items()],
+    )
+    lines = distinct.groupBy(*key).agg(
+        F.bool_or((F.col("_n_antes") == 0) | (F.col("_n_despues") == 0)).alias("_rows_differ"),
+        F.bool_or(F.col("_n_antes") != F.col("_n_despues")).alias("_differs"),
+        *[F.sum(f"_n_{name}").alias(f"lineas_{name}") for name in parts],
+        *[F.sum(f"_{out}_{name}").cast(sum_type(sales.schema[c].dataType)).alias(f"{out}_{name}") for out, c in sums.items() for name in parts],
+    )
+    change = (
+        F.when(F.col("lineas_antes") == 0, "nueva").when(F.col("lineas_despues") == 0, "eliminada")
+        .when(F.col("_rows_differ"), "cambiada").otherwise("copias")
+    )
+    return lines.where("_differs").select(
+        *key, change.alias("cambio"), "lineas_antes", "lineas_despues", "GSI_antes", "GSI_despues", "NR_antes", "NR_despues"
+    )

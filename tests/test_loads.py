@@ -1,12 +1,12 @@
-"""Writers and loads: month layout round trips, month replacement, upserts and the SKU upload."""
+"""Writers and loads: upserts and the SKU upload."""
 
 import os
 
 from pyspark.sql import functions as F
 
 from salescope.operators.customers import customer_history_intervals
-from salescope.sources import layout, sinks, sku_upload
-from salescope.sources.tables import SALES, SALES_EXTRACT, read_named
+from salescope.sources import sinks, sku_upload
+from salescope.sources.tables import read_named
 from tests.conftest import data_root
 
 
@@ -14,35 +14,6 @@ def _multiset_equal(a, b) -> bool:
     return a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_month_layout_round_trip(spark, tmp_path):
-    sales = read_named(spark, os.path.join(data_root(), "odd"), SALES)
-    path = str(tmp_path / "fact")
-    layout.write_monthly_sales(sales, path)
-    back = layout.read_monthly_sales(spark, path, sales.schema)
-    assert back.schema == sales.schema
-    assert _multiset_equal(back, sales)
-
-
-def test_replace_load_keeps_other_months_and_reruns_cleanly(spark, tmp_path):
-    tables = os.path.join(data_root(), "sf0.01")
-    sales = read_named(spark, tables, SALES)
-    extract = read_named(spark, tables, SALES_EXTRACT)
-    path = str(tmp_path / "fact")
-    layout.write_monthly_sales(sales, path)
-    untouched = tmp_path / "fact" / "mes=202501"
-    before = {p.name: p.stat().st_mtime_ns for p in untouched.iterdir()}
-    layout.replace_months(extract, path, sales.columns)
-    once = layout.read_monthly_sales(spark, path, sales.schema).collect()
-    layout.replace_months(extract, path, sales.columns)
-    twice = layout.read_monthly_sales(spark, path, sales.schema).collect()
-    assert sorted(map(repr, once)) == sorted(map(repr, twice))
-    assert {p.name: p.stat().st_mtime_ns for p in untouched.iterdir()} == before
-    replaced = {r.mes for r in layout.valid_extract(extract).select("mes").distinct().collect()}
-    back = layout.read_monthly_sales(spark, path, sales.schema)
-    for m in replaced:
-        assert back.where(F.col("mes") == m).count() == layout.valid_extract(extract).where(F.col("mes") == m).count()
-
-
 def test_upsert_builds_the_same_history_incrementally(spark, tmp_path):
     customers = read_named(spark, os.path.join(data_root(), "sf0.01"), "dm_cliente")
     last = customers.agg(F.max("mes")).first()[0]

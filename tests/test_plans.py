@@ -10,7 +10,7 @@ import pytest
 from salescope import jobs
 from salescope.operators.filters import scan_months
 from salescope.plans import reports
-from salescope.sources import layout
+from salescope.sources import month_store
 from salescope.sources.tables import load_star
 from tests.conftest import data_root
 
@@ -60,8 +60,8 @@ def test_no_python_evaluation_or_cartesian_product(spark, name):
 def test_month_layout_prunes_folders(spark, tmp_path):
     sales = load_star(spark, os.path.join(data_root(), "sf0.001")).sales
     path = str(tmp_path / "fact")
-    layout.write_monthly_sales(sales, path)
-    back = layout.read_monthly_sales(spark, path, sales.schema)
+    month_store.write_months(sales, path)
+    back = month_store.read_months(spark, path)
     assert dict(back.dtypes)["mes"] == "string"
     plan = plan_text(scan_months(back, "202501", "202503"))
     partition_filters = [line for line in plan.splitlines() if "PartitionFilters" in line]
