@@ -6,7 +6,7 @@ inside whole-stage code generation; nothing calls back into Python per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def final_price_per_case(gsi: str = "GSI", discount: str = "DSCTO", cases: str =
     return (per_case(gsi, cases) + per_case(discount, cases)).alias("PTR_Final")
 
 
-def project_dimensions(dimensions: dict[str, str | Column]) -> list[Column]:
+def project_dimensions(dimensions: Mapping[str, str | Column]) -> list[Column]:
     """Report dimensions as ``select`` arguments: ``{output name: stored name or Column}``.
 
     Stored names are quoted, so names with dots, spaces or brackets work as they are.

@@ -292,10 +292,11 @@ def territory_disagreement_audit(spark: SparkSession, tables_dir: str) -> DataFr
     return audits.audit_territories(load_star(spark, tables_dir), ALL_TERRITORIES)
 
 
-def freshness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest sale and load, judged as of the date of the latest load."""
+def freshness_audit(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Latest sale and load, judged on ``as_of``. Without it, the date of the latest load is taken, which
+    shows whether loads bring new sales but not whether they have stopped."""
     sales = _sales(spark, tables_dir)
-    return audits.audit_freshness(sales, audits.latest_load_date(sales), max_lag_days=1)
+    return audits.audit_freshness(sales, as_of or audits.latest_load_date(sales), max_lag_days=1)
 
 
 #: The date columns that show how current each source table is.
@@ -369,12 +370,15 @@ def orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Customer master tables.
 
 
+def _keyed_table(spark: SparkSession, df: DataFrame, job: str, key: str, buckets: int) -> DataFrame:
+    """``df`` stored as a catalog table of its own for this run, bucketed by ``key``, and read back."""
+    return sinks.write_keyed_table(df, f"{job}_{uuid.uuid4().hex}", run_folder(spark, job), [key], buckets)
+
+
 def customer_current_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per customer, written keyed by cliente_id and read back."""
     df = customers.customer_current_snapshot(read_named(spark, tables_dir, CUSTOMERS))
-    path = run_folder(spark, "customer_current_snapshot")
-    sinks.write_keyed_table(df, path, ["cliente_id"])
-    return sinks.read_table(spark, path, df.schema)
+    return _keyed_table(spark, df, "customer_current_snapshot", "cliente_id", buckets=64)
 
 
 def customer_snapshot_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,9 +417,7 @@ def _upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_upload_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The valid upload rows as a typed SKU master, written as a table and read back."""
     df = sku_upload.load_sku_upload(_upload(spark, tables_dir))
-    path = run_folder(spark, "sku_upload_load")
-    sinks.write_keyed_table(df, path, ["sku"], buckets=4)
-    return sinks.read_table(spark, path, df.schema)
+    return _keyed_table(spark, df, "sku_upload_load", "sku", buckets=4)
 
 
 def sku_upload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, differs, month_key, q, utc_date
+from salescope.functions.columns import CREDIT_NOTE_CODES, DOCUMENT_CLASSES, differs, month_key, net_revenue, q, utc_date
 from salescope.operators import enrich
 from salescope.operators.enrich import TERRITORY_BASES, current_customer_rows, territory_differs
 from salescope.operators.filters import scope_sales
@@ -294,12 +294,10 @@ def audit_net_revenue(sales: DataFrame, tolerance: float = 0.01, grain: Sequence
     Stored values are compared as they are, never recomputed or sign-flipped; lines with a
     NULL part are counted apart as not verifiable.
     """
-    parts = ["nr", "gsi", "excise", "descuento"]
     gap_type = sum_type(sales.schema["nr"].dataType)
-    unverifiable = F.lit(False)
-    for p in parts:
-        unverifiable = unverifiable | F.col(p).isNull()
-    gap = F.col("nr") - (F.col("gsi") + F.col("excise") + F.col("descuento"))
+    # NULL if the stored value or any part is.
+    gap = F.col("nr") - net_revenue()
+    unverifiable = gap.isNull()
     return sales.groupBy(*[q(g) for g in grain]).agg(
         F.count(F.lit(1)).alias("lineas"),
         F.count_if(unverifiable).alias("no_verificables"),
@@ -401,11 +399,12 @@ def audit_week_numbers(sales: DataFrame) -> DataFrame:
 # Loads and freshness.
 
 
-def audit_freshness(sales: DataFrame, as_of: dt.date | Column, max_lag_days: int = 1) -> DataFrame:
-    """Latest sale date and load, the days from the latest sale to ``as_of``, and whether that
-    lag exceeds ``max_lag_days``. ``as_of`` is always given, never the clock."""
+def audit_freshness(sales: DataFrame, as_of: dt.date | Column, max_lag_days: int = 1, date_column: str = "fecha_venta") -> DataFrame:
+    """Latest sale (``date_column``) and load, the days from the latest sale to ``as_of``, and whether
+    that lag exceeds ``max_lag_days``. ``as_of`` is always given, never the clock. For several tables
+    and columns, see :func:`audit_date_columns`."""
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    latest = sales.agg(F.max("fecha_venta").alias("ultima_venta"), F.max("fecha_carga").alias("ultima_carga"))
+    latest = sales.agg(F.max(q(date_column)).alias("ultima_venta"), F.max("fecha_carga").alias("ultima_carga"))
     lag = F.datediff(as_of_col, F.col("ultima_venta"))
     return latest.select("ultima_venta", "ultima_carga", lag.alias("lag_dias"), (lag > max_lag_days).alias("atrasado"))
 

@@ -24,7 +24,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import q, tuple_differs
+from salescope.functions.columns import project_dimensions, q, tuple_differs
 from salescope.plans.scope import Star
 
 WEIGHT = "_w"
@@ -106,25 +106,23 @@ def broadcast_if_bounded(df: DataFrame, bound_by: DataFrame | None = None, max_r
 
 
 def _prefixed(master: DataFrame, key: str, alias_key: str, fields: Mapping[str, str]) -> DataFrame:
-    cols = [q(key).alias(alias_key)] + [q(src).alias(out) for out, src in fields.items()]
-    return master.select(*cols)
+    return master.select(q(key).alias(alias_key), *project_dimensions(fields))
 
 
-# A key carrying more than this share of the lines is spread over SALT_BUCKETS join tasks.
+# A key carrying more than this share of the lines is spread over several join tasks.
 HOT_KEY_SHARE = 0.001
-SALT_BUCKETS = 32
 
 
 def hot_keys(lines: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Keys holding more than ``share`` of the lines, counted exactly with a map-side combine.
+    """(_hot, _parts): keys holding more than ``share`` of the lines, and by how many times.
 
-    At most ``1 / share`` keys can pass, so the result is small enough to broadcast whatever
-    the size of the fact. The total is summed from the per-key counts, so the lines are
-    scanned once for both.
+    Lines are counted exactly with a map-side combine. At most ``1 / share`` keys can pass, so the
+    result is small enough to broadcast whatever the size of the fact. The total is summed from the
+    per-key counts, so the lines are scanned once for both.
     """
     counts = lines.groupBy(q(key).alias("_hot")).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > total * F.lit(share)).select("_hot")
+    limit = counts.agg(F.sum("_n")).scalar() * F.lit(share)
+    return counts.where(F.col("_n") > limit).select("_hot", F.ceil(F.col("_n") / limit).cast("int").alias("_parts"))
 
 
 def salted_left_join(
@@ -132,24 +130,23 @@ def salted_left_join(
     side: DataFrame,
     line_key: str,
     side_key: str,
-    buckets: int = SALT_BUCKETS,
     share: float = HOT_KEY_SHARE,
     also_on: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
-    """Left join on ``line_key = side_key`` (and the ``also_on`` pairs) that spreads hot keys
-    over ``buckets`` tasks instead of one.
+    """Left join on ``line_key = side_key`` (and the ``also_on`` pairs) in which no task gets much
+    more than ``share`` of the lines for one key.
 
     A line of a hot key gets a salt from a hash of its own values (deterministic, so a retried
-    task assigns the same salt); the master rows of hot keys are repeated once per salt, all
-    other keys use salt 0. Each line still meets every matching master row exactly once. The
-    side's key columns are dropped from the result.
+    task assigns the same salt). The key has as many salts as its lines need tasks, and its master
+    rows are repeated once per salt; all other keys use salt 0. Each line still meets every matching
+    master row exactly once. The side's key columns are dropped from the result.
     """
-    hot = F.broadcast(hot_keys(lines, line_key, share).withColumn("_is_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(lines, line_key, share))
     flagged = lines.join(hot, lines[line_key] == hot["_hot"], "left")
-    salt = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*[q(c) for c in lines.columns]), F.lit(buckets))).otherwise(0)
-    salted = flagged.withColumn("_salt", salt.cast("int")).drop("_hot", "_is_hot")
+    salt = F.pmod(F.xxhash64(*[q(c) for c in lines.columns]), F.coalesce("_parts", F.lit(1)))
+    salted = flagged.withColumn("_salt", salt.cast("int")).drop("_hot", "_parts")
     side_flagged = side.join(hot, side[side_key] == hot["_hot"], "left")
-    salts = F.when(F.col("_is_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
     side_salted = side_flagged.select(*[q(c) for c in side.columns], F.explode(salts).alias("_side_salt"))
     cond = (salted[line_key] == side_salted[side_key]) & (salted["_salt"] == side_salted["_side_salt"])
     for left, right in also_on:
@@ -158,6 +155,25 @@ def salted_left_join(
     return salted.join(side_salted, cond, "left").drop(*dropped)
 
 
+def join_keyed_table(
+    lines: DataFrame, table: DataFrame, line_key: str, table_key: str, columns: Mapping[str, str], share: float = HOT_KEY_SHARE
+) -> DataFrame:
+    """Left join with a catalog table that is bucketed by ``table_key``, which holds each key once.
+
+    Only the lines are shuffled, to the table's buckets. Lines of hot keys and of no key would crowd
+    into single buckets, so they are joined apart: at most ``1 / share`` rows of the table are
+    broadcast to them, and they stay where they are.
+    """
+    side = _prefixed(table, table_key, "_k_table", columns)
+    hot = F.broadcast(hot_keys(lines, line_key, share).select("_hot"))
+    flagged = lines.join(hot, lines[line_key] == hot["_hot"], "left")
+    apart = F.col("_hot").isNotNull() | q(line_key).isNull()
+    hot_side = F.broadcast(side.join(hot, side["_k_table"] == hot["_hot"], "left_semi"))
+    parts = [(flagged.where(~apart), side), (flagged.where(apart), hot_side)]
+    joined = [part.drop("_hot").join(rows, q(line_key) == F.col("_k_table"), "left").drop("_k_table") for part, rows in parts]
+    return joined[0].unionByName(joined[1])
+
+
 def _left_join(lines: DataFrame, side: DataFrame, line_key: str, side_key: str) -> DataFrame:
     if is_bounded(side.select(side_key), broadcast_max_rows(side)):
         return lines.join(F.broadcast(side), lines[line_key] == side[side_key], "left").drop(side_key)

@@ -43,6 +43,10 @@ def near_keys(table: DataFrame, columns: Sequence[str] | None = None, max_width:
     hashed = table.distinct().select(*[F.xxhash64(null_aware_tuple([c])).alias(f"h{i}") for i, c in enumerate(columns)])
     hashed.write.parquet(folder)
     rows = spark.read.schema(hashed.schema).parquet(folder)
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        # Too little data to be read by all cores, but each row is looked at many times.
+        rows = rows.repartition(cores)
     n_rows = rows.count()
     least = min_share * n_rows
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.columns import CORE_MEASURES, price_columns, q
+from salescope.functions.columns import CORE_MEASURES, calendar_parts, price_columns, q
 from salescope.operators import enrich
 from salescope.operators.enrich import (
     CUSTOMER_REPORT_FIELDS,
@@ -66,11 +66,7 @@ DAILY_KEYS = MONTHLY_KEYS + ["dia", "semana"]
 
 
 def _calendar(level: str = "month") -> list[tuple[str, Column]]:
-    d = F.col("fecha_venta")
-    parts = [("ano", F.date_format(d, "yyyy")), ("mes", F.date_format(d, "MM"))]
-    if level == "day":
-        parts.append(("dia", F.date_format(d, "dd")))
-    return parts
+    return list(zip(("ano", "mes", "dia"), calendar_parts(level=level)))
 
 
 def _monthly_fact_keys() -> list:
@@ -156,7 +152,7 @@ def monthly_grain_size_approx(star: Star, scope: Scope = DEFAULT_SCOPE, lg_k: in
 
 def _daily_enriched(star: Star, scope: Scope, measures: Sequence[str]) -> DataFrame:
     lines = scope_sales(star.sales, scope)
-    fact_keys = [k for k in _monthly_fact_keys() if k != "gerencia"] + [("dia", F.date_format("fecha_venta", "dd")), "semana"]
+    fact_keys = [k for k in _monthly_fact_keys() if k != "gerencia"] + [_calendar("day")[-1], "semana"]
     return enrich_weighted(
         lines,
         star,

@@ -18,15 +18,17 @@ from salescope.functions.columns import q
 BUCKET = "_bucket"
 
 
-def write_keyed_table(df: DataFrame, path: str, key: Sequence[str], buckets: int = 64) -> None:
-    """Write ``df`` hash-partitioned into ``buckets`` files by ``key`` and sorted by it, so a
-    reader finds each key in one file and can merge-join without sorting again."""
+def write_keyed_table(df: DataFrame, table: str, path: str, key: Sequence[str], buckets: int = 64) -> DataFrame:
+    """Store ``df`` at ``path`` as the catalog table ``table``, bucketed and sorted by ``key``; returns the table.
+
+    The catalog records the buckets, so a join or a grouping by the key reads the table without
+    shuffling it. Choose about as many buckets as tasks that such joins should have.
+    """
     (
         df.repartition(buckets, *[q(k) for k in key])
-        .sortWithinPartitions(*[q(k) for k in key])
-        .write.mode("overwrite")
-        .parquet(path)
+        .write.bucketBy(buckets, *key).sortBy(*key).option("path", path).format("parquet").saveAsTable(table)
     )
+    return df.sparkSession.table(table).select(*[q(c) for c in df.columns])
 
 
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:

@@ -6,10 +6,13 @@ Tables are addressed by catalog name or by path. A folder of Parquet tables, one
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salescope.plans.scope import Star
+from salescope.plans.scope import Scope, Star
+from salescope.sources.month_store import read_period
 
 SALES = "dm_venta"
 CUSTOMERS = "dm_cliente"
@@ -47,11 +50,18 @@ def read_named(spark: SparkSession, base: str, name: str) -> DataFrame:
     return scan_table(spark, table_path(base, name), format="parquet")
 
 
-def load_star(spark: SparkSession, base: str) -> Star:
-    """The sales fact and its three masters from a folder of Parquet tables."""
-    return Star(
-        sales=read_named(spark, base, SALES),
-        customers=read_named(spark, base, CUSTOMERS),
-        materials=read_named(spark, base, MATERIALS),
-        skus=read_named(spark, base, SKUS),
-    )
+def load_star(spark: SparkSession, base: str, catalog: bool = False) -> Star:
+    """The sales fact and its three masters, from a folder of Parquet tables or, with ``catalog``,
+    from the schema ``base`` of the session's catalog."""
+    names = {"sales": SALES, "customers": CUSTOMERS, "materials": MATERIALS, "skus": SKUS}
+    if catalog:
+        return Star(**{role: scan_table(spark, f"{base}.{name}") for role, name in names.items()})
+    return Star(**{role: read_named(spark, base, name) for role, name in names.items()})
+
+
+def with_stored_sales(spark: SparkSession, star: Star, sales_path: str, scope: Scope) -> Star:
+    """The star with the sales lines of ``scope``'s period from the fact stored by month at ``sales_path``.
+
+    Every report over that scope then opens only the months with lines of its period.
+    """
+    return replace(star, sales=read_period(spark, sales_path, scope.start, scope.end))

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope.operators.stored_totals import refresh_totals
+from salescope.plans import reports
+from salescope.plans.scope import Scope
 from salescope.sources import layout, month_store
-from salescope.sources.tables import SALES, SALES_EXTRACT, read_named
+from salescope.sources.tables import SALES, SALES_EXTRACT, load_star, read_named, with_stored_sales
 from tests.conftest import data_root
 
 
@@ -120,3 +122,19 @@ def test_only_changed_months_are_summed_again(spark, tmp_path):
     assert now() == [("202501", 1, 5)]
     assert refresh_totals(spark, fact, totals, total) == []
     assert asked == [{None, "202501", "202502"}, {"202501"}, {"202502"}]
+
+
+def test_reports_read_catalog_tables_and_the_stored_months_of_their_scope(spark, tmp_path):
+    tables = os.path.join(data_root(), "sf0.001")
+    star = load_star(spark, tables)
+    scope = Scope(start=dt.date(2025, 3, 1), end=dt.date(2025, 4, 30))
+    expected = reports.brand_pack_monthly(star, scope)
+    month_store.write_months(star.sales, str(tmp_path / "fact"))
+    stored = with_stored_sales(spark, star, str(tmp_path / "fact"), scope)
+    assert expected.count() > 0 and same_rows(reports.brand_pack_monthly(stored, scope), expected)
+    assert opened(stored.sales) <= {r.mes for r in star.sales.where("fecha_venta between '2025-03-01' and '2025-04-30'").select("mes").collect()}
+
+    spark.sql("create database salescope_probe")
+    for name in (SALES, "dm_cliente", "dm_material", "revenue_maestro_sku"):
+        spark.catalog.createTable(f"salescope_probe.{name}", path=f"{tables}/{name}.parquet", source="parquet")
+    assert same_rows(reports.brand_pack_monthly(load_star(spark, "salescope_probe", catalog=True), scope), expected)
