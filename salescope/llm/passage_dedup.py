@@ -124,12 +124,14 @@ def remove_repeated_passages(
         .write.parquet(folder)
     )
     units = spark.read.schema(columns).parquet(folder)
-    place = F.struct("id", "version", "start")
+    place = F.struct("id", "version", "start", "end")
     repeated = (
         units.groupBy("digest").agg(F.min(place).alias("earliest"), F.max(place).alias("latest"))
         .where(F.col("earliest") != F.col("latest")).select("digest", "earliest")
     )
-    later = units.join(repeated, "digest").where(place != F.col("earliest"))
+    # Occurrences that overlap the earliest one are part of the copy that stays.
+    same_text = (F.col("id") == F.col("earliest.id")) & (F.col("version") == F.col("earliest.version"))
+    later = units.join(repeated, "digest").where(~same_text | (F.col("start") >= F.col("earliest.end")))
     place_and_size = ("first", "words", "start", "end")
     per_text = later.groupBy("id", "version").agg(F.collect_set(F.struct(*place_and_size)).alias("units"))
 
