@@ -1,11 +1,12 @@
 """Texts linked by the exact Jaccard similarity of their word n-grams, found by PartEnum signatures.
 
 Every text becomes the set of its distinct n-grams. The domain of n-grams is divided into
-partitions, and each partition of a set gives one signature: a digest of what the set holds there.
-There are more partitions than n-grams in which two sufficiently similar sets can differ, so such
-sets agree in a signature. How many that takes depends on the size of the sets, so sets are
-compared within bands of about equal size. Sets that share a signature by chance are told apart by
-a small histogram of each set, and the rest are compared exactly.
+partitions, and each partition into three parts. Every subset of two parts gives one signature: a
+digest of what the set holds there. There are so many partitions that two sufficiently similar sets
+differ in at most one n-gram of some partition, so they agree in two of its parts. How many that
+takes depends on the size of the sets, so sets are compared within bands of about equal size. Sets
+that share a signature by chance are told apart by a small histogram of each set, and the rest are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ from salescope.llm.components import connected_components
 from salescope.llm.joins import stored
 from salescope.session import run_folder
 
-#: Partitionings tried for a set that leaves too many partitions empty.
+#: Parts of a partition; each signature leaves out one of them.
+PARTS = 3
+#: Partitionings tried for a set that leaves too many subsets of parts empty.
 ATTEMPTS = 6
 #: Least number of bins of a histogram; a power of 2.
 BINS = 128
@@ -52,6 +55,11 @@ def shingles(text: str, width: int) -> np.ndarray:
     return np.unique(joined)
 
 
+def _digest(found: np.ndarray) -> int:
+    """A signed digest of a whole set."""
+    return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
+
+
 @lru_cache(maxsize=8)
 def band_limits(percent: int) -> np.ndarray:
     """Largest set size of each band. A set's partners lie in its own band or a neighbouring one."""
@@ -65,10 +73,12 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
     """PartEnum signatures of a set of digests.
 
     Two sets of similarity ``percent`` or more, and at most u elements each, differ in at most
-    d = 2u (100 - percent) / (100 + percent) elements. With d + 1 + spare partitions they agree in
-    more than ``spare`` of them. A partition that both leave empty tells nothing and gives no
-    signature; a set with more than ``spare`` empty ones is partitioned anew by other digests, and
-    in the end it is compared with all others that never succeeded.
+    d = 2u (100 - percent) / (100 + percent) elements. Two differences or more fit into d / 2
+    partitions at most. With d / 2 + 1 + spare partitions, more than ``spare`` of them have one
+    difference or none, and there the sets agree in a subset of parts. A subset that both leave
+    empty tells nothing and gives no signature; a set with such subsets in more than ``spare``
+    partitions is partitioned anew by other digests, and in the end it is compared with all others
+    that never succeeded.
     """
     limits, size = band_limits(percent), len(found)
     if not size:
@@ -80,19 +90,23 @@ def signatures(found: np.ndarray, percent: int) -> np.ndarray:
         differing = 2 * int(limits[band]) * (100 - percent) // (100 + percent)
         if not differing:
             continue
-        spare = 1 + differing // 8
-        partitions = differing + 1 + spare
+        spare = 1 + differing // 16
+        partitions = differing // 2 + 1 + spare
+        edges = np.array([(i << 64) // (PARTS * partitions) for i in range(PARTS * partitions)], np.uint64)
         for attempt in range(ATTEMPTS + 1):
             name = np.uint64(band * 16 + attempt)
             if attempt == ATTEMPTS:
                 made.append(_mixed(np.array([name]), 3))
                 break
             placed = found if not attempt else np.sort(_mixed(found, attempt))
-            cuts = np.searchsorted(placed, np.array([(i << 64) // partitions for i in range(partitions)], np.uint64))
-            filled = np.flatnonzero(np.diff(cuts, append=size))
-            sums = np.add.reduceat(_mixed(placed, 1), cuts[filled])
-            made.append(_mixed(sums + _mixed(filled.astype(np.uint64) * np.uint64(1 << 20) + name, 2)))
-            if partitions - len(filled) <= spare:
+            cuts = np.append(np.searchsorted(placed, edges), size)
+            totals = np.append(np.uint64(0), np.cumsum(_mixed(placed, 1)))[cuts]
+            held, sums = (np.diff(ends).reshape(partitions, PARTS) for ends in (cuts, totals))
+            others_held = held.sum(1, keepdims=True) - held
+            others_sum = sums.sum(1, keepdims=True, dtype=np.uint64) - sums
+            filled = np.flatnonzero(others_held)
+            made.append(_mixed(others_sum.ravel()[filled] + _mixed(filled.astype(np.uint64) * np.uint64(1 << 20) + name, 2)))
+            if np.count_nonzero((others_held == 0).any(1)) <= spare:
                 break
     return np.concatenate(made).view(np.int64) if made else np.zeros(0, np.int64)
 
@@ -205,24 +219,28 @@ def jaccard_components(
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(text, width) for text in batch["text"]]
-            digests = [xxhash.xxh3_64_intdigest(f.tobytes()) - (1 << 63) for f in found]
             yield pd.DataFrame(
                 {
                     "id": batch["id"],
                     "n": [len(f) for f in found],
-                    "digest": digests,
+                    "digest": [_digest(f) for f in found],
                     "histogram": [histogram(f) for f in found],
-                    "marks": [signatures(f, percent) for f in found],
                 }
             )
 
-    columns = f"id {id_type}, n long, digest long, histogram binary, marks array<long>"
+    def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(text, width) for text in batch["text"]]
+            yield pd.DataFrame({"digest": [_digest(f) for f in found], "marks": [signatures(f, percent) for f in found]})
+
+    columns = f"id {id_type}, n long, digest long, histogram binary"
     texts.mapInPandas(described, columns).write.parquet(f"{folder}/sets")
     sets = spark.read.schema(columns).parquet(f"{folder}/sets")
 
     by_mark = Window.partitionBy("mark")
     sharing = (
-        sets.select(F.explode("marks").alias("mark"), "digest")
+        texts.select("text").mapInPandas(signed, "digest long, marks array<long>")
+        .select(F.explode("marks").alias("mark"), "digest")
         .withColumns(
             {
                 "members": F.bit_xor(F.xxhash64("digest")).over(by_mark),
@@ -273,7 +291,7 @@ def jaccard_components(
         .select("digest", "copies", "component_id", F.coalesce("links", F.lit(0)).alias("links"))
     )
     filled = F.col("n") > 0
-    return sets.drop("marks", "histogram").join(classes, "digest").select(
+    return sets.drop("histogram").join(classes, "digest").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.when(filled, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
