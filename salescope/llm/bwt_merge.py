@@ -101,8 +101,14 @@ def merge(shards: list[Shard], steps: int) -> tuple[np.ndarray, np.ndarray]:
     return suffixes, shared
 
 
-def repeated_starts(strings: list[bytes], length: int, *, steps: int = 4, shard_bytes: int = 500_000) -> list[np.ndarray]:
-    """For each string, the starts of its substrings of ``length`` bytes that also start anywhere else in ``strings``."""
+def repeated_starts(
+    strings: list[bytes], length: int, *, copies: list[int] | None = None, steps: int = 4, shard_bytes: int = 500_000
+) -> list[np.ndarray]:
+    """For each string, the starts of its substrings of ``length`` bytes that also start anywhere else in ``strings``.
+
+    A string that occurs several times may be given once with its number of ``copies``. Its suffixes
+    then weigh as much in the merged order, and an interval repeats if it weighs more than 1.
+    """
     if length % steps:
         raise ValueError("length must be a multiple of steps")
     width = length // steps
@@ -111,6 +117,7 @@ def repeated_starts(strings: list[bytes], length: int, *, steps: int = 4, shard_
     digests = np.zeros(starts[-1], np.uint64)
     has_block, first = np.zeros(starts[-1], bool), np.zeros(starts[-1], bool)
     left = np.zeros(starts[-1], np.int64)
+    weights = np.repeat(np.ones(len(strings), np.int64) if copies is None else np.array(copies, np.int64), sizes)
     for string, start, size in zip(strings, starts, sizes):
         found = block_digests(np.frombuffer(string, np.uint8), width)
         digests[start : start + len(found)] = found
@@ -123,8 +130,8 @@ def repeated_starts(strings: list[bytes], length: int, *, steps: int = 4, shard_
     cuts = np.unique(np.concatenate([starts[np.searchsorted(starts, np.arange(0, starts[-1], shard_bytes))], starts[-1:]]))
     shards = [build_shard(blocks[a:b], first[a:b], int(a), width, steps) for a, b in zip(cuts[:-1], cuts[1:])]
     suffixes, shared = merge(shards, steps)
-    same = shared == steps
-    same[:-1] |= same[1:]
-    repeated = np.sort(suffixes[same & (left[suffixes] >= length)])
+    intervals = np.cumsum(shared < steps) - 1
+    repeats = np.bincount(intervals, weights[suffixes])[intervals] > 1
+    repeated = np.sort(suffixes[repeats & (left[suffixes] >= length)])
     ends = np.searchsorted(repeated, starts)
     return [repeated[a:b] - start for a, b, start in zip(ends[:-1], ends[1:], starts)]

@@ -3,9 +3,9 @@
 Sorting the suffixes of a whole corpus is not needed to find its long repeats. Each window of
 ``length`` bytes is filed under the smallest digest of the short strings inside it. Equal windows
 share that digest, and neighbouring windows mostly do too, so a text falls into a few stretches of
-windows per kilobyte. Stretches filed alone hold no repeat and are dropped at once. Equal stretches
-are repeats as a whole. What differs under the same digest is compared by merging Burrows-Wheeler
-transforms, in buckets of bounded size.
+windows per kilobyte. Stretches filed alone hold no repeat and are dropped at once. The rest is
+compared by merging Burrows-Wheeler transforms, in buckets of bounded size. Equal stretches take part
+once, with their number as weight.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def remove_repeated_bytes(
     Identifiers must be unique and not NULL, since a row that repeats another's identifier would share
     its ranges.
 
-    Different stretches under one key of more than ``hot_bytes`` would not fit a task. Their
+    Stretches under one key of more than ``hot_bytes`` would not fit a task. Their
     windows are grouped one by one instead, which splits over any number of tasks.
     """
     spark = documents.sparkSession
@@ -106,46 +106,45 @@ def remove_repeated_bytes(
         F.count("*").alias("n"), F.min(F.struct("id", "start", "windows")).alias("at"), F.max("again").alias("again")
     )
     by_key = Window.partitionBy("key")
+    merged_bytes = F.col("at.windows") + length - 1
     open_rows = (
-        distinct.withColumns({"kinds": F.count("*").over(by_key), "bytes": F.sum(F.col("at.windows") + length - 1).over(by_key)})
+        distinct.withColumns({"kinds": F.count("*").over(by_key), "bytes": F.sum(merged_bytes).over(by_key)})
         .where((F.col("n") > 1) | (F.col("kinds") > 1) | F.col("again"))
     )
     open_rows.write.parquet(f"{folder}/open")
     open_rows = spark.read.schema(open_rows.schema).parquet(f"{folder}/open")
-    compared = open_rows.where((F.col("kinds") > 1) | F.col("again"))
-    volume = compared.agg(F.sum(F.col("at.windows") + length - 1)).first()[0] or 0
+    volume = open_rows.agg(F.sum(merged_bytes)).first()[0] or 0
     buckets = 1 + volume // bucket_bytes
 
-    wanted = compared.groupBy(F.col("at.id").alias("id")).agg(
-        F.collect_list(F.struct("key", "digest", "at.start", "at.windows", (F.col("bytes") > hot_bytes).alias("hot"))).alias("parts")
+    wanted = open_rows.groupBy(F.col("at.id").alias("id")).agg(
+        F.collect_list(F.struct("key", "digest", "n", "at.start", "at.windows", (F.col("bytes") > hot_bytes).alias("hot"))).alias("parts")
     )
 
     def sliced(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (p["key"], p["digest"], p["hot"], data[p["start"] : p["start"] + p["windows"] + length - 1])
+                (p["key"], p["digest"], p["n"], p["hot"], data[p["start"] : p["start"] + p["windows"] + length - 1])
                 for data, parts in zip(batch["data"], batch["parts"])
                 for p in parts
             ]
-            yield pd.DataFrame(rows, columns=["key", "digest", "hot", "piece"])
+            yield pd.DataFrame(rows, columns=["key", "digest", "n", "hot", "piece"])
 
-    pieces = texts.join(wanted, "id").select("data", "parts").mapInPandas(sliced, "key long, digest long, hot boolean, piece binary")
+    piece_columns = "key long, digest long, n long, hot boolean, piece binary"
+    pieces = texts.join(wanted, "id").select("data", "parts").mapInPandas(sliced, piece_columns)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        places = repeated_starts(group["piece"].tolist(), length)
+        places = repeated_starts(group["piece"].tolist(), length, copies=group["n"].tolist())
         found = group[["key", "digest"]].assign(runs=[_runs(p) if len(p) else [] for p in places])
         return found[[len(p) > 0 for p in places]]
 
     runs_type = "array<struct<start: int, end: int>>"
     pieces.write.parquet(f"{folder}/pieces")
-    pieces = spark.read.schema("key long, digest long, hot boolean, piece binary").parquet(f"{folder}/pieces")
-    merged = (
+    pieces = spark.read.schema(piece_columns).parquet(f"{folder}/pieces")
+    repeats = (
         pieces.where("not hot").groupBy(F.pmod(F.xxhash64("key"), F.lit(buckets)).alias("bucket"))
         .applyInPandas(compare, f"key long, digest long, runs {runs_type}")
     )
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("at.windows").alias("end")))
-    repeats = open_rows.where("n > 1").select("key", "digest", whole.alias("runs")).unionByName(merged)
-    if not compared.where(F.col("bytes") > hot_bytes).isEmpty():
+    if not open_rows.where(F.col("bytes") > hot_bytes).isEmpty():
         repeats = repeats.unionByName(_repeats_of_hot_keys(pieces.where("hot"), length))
     covered = (
         filed_rows.select("key", "digest", "id", F.col("start").alias("shift")).join(repeats, ["key", "digest"])
@@ -180,14 +179,14 @@ def _repeats_of_hot_keys(pieces: DataFrame, length: int) -> DataFrame:
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, digest, piece in zip(batch["key"], batch["digest"], batch["piece"]):
+            for key, digest, n, piece in zip(batch["key"], batch["digest"], batch["n"], batch["piece"]):
                 found = [xxhash.xxh3_64_intdigest(piece[i : i + length]) - (1 << 63) for i in range(len(piece) - length + 1)]
-                yield pd.DataFrame({"window": found, "place": np.arange(len(found)), "key": key, "digest": digest})
+                yield pd.DataFrame({"window": found, "place": np.arange(len(found)), "key": key, "digest": digest, "n": n})
 
-    placed = pieces.mapInPandas(windows, "window long, place int, key long, digest long")
-    repeated = placed.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
+    placed = pieces.mapInPandas(windows, "window long, place int, key long, digest long, n long")
+    repeated = placed.groupBy("window").agg(F.sum("n").alias("n")).where("n > 1").select("window")
     return (
-        placed.join(repeated, "window").groupBy("key", "digest")
+        placed.drop("n").join(repeated, "window").groupBy("key", "digest")
         .agg(F.collect_list(F.struct(F.col("place").alias("start"), (F.col("place") + 1).alias("end"))).alias("runs"))
     )
 

@@ -119,11 +119,11 @@ def mix_documents(
     shares are the corpus's own, tempered by ``exponent``. The sample is expected to have
     ``token_share`` of the corpus's tokens, however scarce some values are. Where a value or a
     combination has too few tokens for its target, all its texts are kept and the others make up
-    for what is missing. Probabilities are broadcast after a size check, so texts stay
-    where they are. An input column named ``sampling_probability`` is replaced. The draw depends on the identifier and ``seed`` alone, so a rerun or a
-    lost executor gives the same sample. Texts without words do not count and are left out, and so
-    are values with a target of 0. NULL attributes are values like any other. Documents with equal
-    identifiers are drawn together; NULL identifiers too.
+    for what is missing. Probabilities are broadcast after a size check, so texts stay where they
+    are. An input column named ``sampling_probability`` is replaced. The draw depends on the
+    identifier and ``seed`` alone, so a rerun or a lost executor gives the same sample. Texts without
+    words do not count and are left out, and so are values with a target of 0. NULL attributes are
+    values like any other. Documents with equal identifiers are drawn together; NULL identifiers too.
     """
     names = [f"_mix_{a}" for a in attributes]
     marked = documents.withColumns(
