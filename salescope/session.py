@@ -43,8 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
     ``spark.checkpoint.dir`` is read first, then the SparkContext's checkpoint folder. When
-    neither is set, a folder under the session's warehouse location is used and registered as
-    the checkpoint folder, so ``DataFrame.checkpoint()`` works too.
+    neither is set, a local session uses a folder under its warehouse location and registers it as
+    the checkpoint folder, so ``DataFrame.checkpoint()`` works too. On a cluster that folder may be
+    out of the executors' reach, so the setting is required there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -53,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     root = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(root)
