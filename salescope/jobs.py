@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import audits, customers, labels, near_keys, stored_totals
+from salescope.operators import measure_rules as amount_rules
 from salescope.operators.filters import scan_months
-from salescope.plans import commercial, monthly, period_sizes, reports
+from salescope.plans import baskets, commercial, forecast, monthly, period_sizes, reports
 from salescope.plans.scope import ALL_TERRITORIES, DEFAULT_SCOPE
 from salescope.session import run_folder
 from salescope.sources import layout, month_store, sinks, sku_upload
@@ -237,6 +238,16 @@ def price_volume_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commercial.price_volume_mix(_sales(spark, tables_dir))
 
 
+def product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products bought together, against what chance would give."""
+    return baskets.product_affinity(_sales(spark, tables_dir))
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume expected in the next three months, beside the actual volume where it is known."""
+    return forecast.volume_forecast(_sales(spark, tables_dir))
+
+
 def sku_master_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products by creation month: how many the SKU master classifies, and what the rest sold."""
     materials, skus = (read_named(spark, tables_dir, t) for t in (MATERIALS, SKUS))
@@ -316,6 +327,11 @@ def measure_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.measure_distribution(_sales(spark, tables_dir))
 
 
+def measure_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amount columns that are sums or differences of others."""
+    return amount_rules.measure_rules(_sales(spark, tables_dir))
+
+
 def label_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels that reports miss, with the documented label that each most likely means."""
     return labels.suggest_labels(_sales(spark, tables_dir))
