@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from salescope.llm import decontamination, jaccard_join, mixing
@@ -91,3 +92,22 @@ def test_raked_weights_equal_plain_fitting(spark):
     fitted = mixing.rake(cells, targets, token_share=0.05).collect()
     assert len(fitted) == len(tokens)
     assert all(abs(r.weight - weights[r.source, r.lang]) < 1e-3 for r in fitted)
+
+
+def test_latent_space_is_fitted_on_every_text(spark):
+    # The directions equal those of the full matrix of made-up texts, one of which alone links two words.
+    chance = random.Random(4)
+    texts = [" ".join(f"v{chance.randrange(60)}" for _ in range(16)) for _ in range(6_000)]
+    texts[4_321] = " ".join(["left", "right"] * 8)
+    words = [[b"left"], [b"right"], [b"v1", b"v2"]]
+    items = decontamination.Items([0, 1, 2], words, words)
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    space = decontamination.latent_space(docs, items, common_share=1.0)
+    order = sorted(space.vocabulary, key=space.vocabulary.get)
+    held = np.array([[t.split().count(w.decode()) for w in order] for t in texts], float)
+    weights = np.log((1 + len(texts)) / (1 + (held > 0).sum(0))) + 1e-3
+    own = np.array([[w.count(v) for v in order] for w in words], float)
+    both = np.vstack([held, own]) * weights
+    vectors = np.linalg.eigh(both.T @ both)[1]
+    # Eigenvectors have no sign, so the columns are compared by size.
+    assert np.allclose(np.abs(space.terms), np.abs(vectors * weights[:, None]), atol=1e-3)
