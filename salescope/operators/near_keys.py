@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salescope.functions.columns import null_aware_tuple
+from salescope.functions.columns import null_aware_tuple, q
 from salescope.session import run_folder
 
 #: Sketches of 2^14 registers have a standard error of 0.8 %; six times that is the margin for ruling a set out.
@@ -24,6 +24,10 @@ LG_K, MARGIN = 14, 0.05
 #: Column sets sized or counted in one pass.
 SETS_PER_PASS = 200
 
+#: Whole rows, and tuples of column sets, that one task tells apart; larger tables get more tasks, not larger ones.
+ROWS_PER_TASK, TUPLES_PER_TASK = 100_000, 1_000_000
+
+
 def candidate_columns(table: DataFrame) -> list[str]:
     """All columns but amounts, which are stored as decimals with six places."""
     return [f.name for f in table.schema.fields if f.dataType != DecimalType(18, 6)]
@@ -40,7 +44,8 @@ def near_keys(table: DataFrame, columns: Sequence[str] | None = None, max_width:
     columns = list(columns or candidate_columns(table))
     # One number per value stands for it from here on, so later passes read little.
     folder = run_folder(spark, "near_keys")
-    hashed = table.distinct().select(*[F.xxhash64(null_aware_tuple([c])).alias(f"h{i}") for i, c in enumerate(columns)])
+    different = table.repartition(-(-table.count() // ROWS_PER_TASK) or 1, *map(q, table.columns)).distinct()
+    hashed = different.select(*[F.xxhash64(null_aware_tuple([c])).alias(f"h{i}") for i, c in enumerate(columns)])
     hashed.write.parquet(folder)
     rows = spark.read.schema(hashed.schema).parquet(folder)
     cores = spark.sparkContext.defaultParallelism
@@ -58,7 +63,7 @@ def near_keys(table: DataFrame, columns: Sequence[str] | None = None, max_width:
             if not any(set(k) <= set(s) for k in found) and _most(s, sizes) * (1 + MARGIN) >= least
         ]
         sizes |= _estimated(rows, open_sets)
-        counted = _counted(rows, [s for s in open_sets if sizes[s] * (1 + MARGIN) >= least])
+        counted = _counted(rows, n_rows, [s for s in open_sets if sizes[s] * (1 + MARGIN) >= least])
         found |= {s: n for s, n in counted.items() if n >= least}
     result = [(", ".join(columns[i] for i in s), len(s), n, n_rows) for s, n in found.items()]
     return spark.createDataFrame(result, "columnas string, ancho int, claves long, filas long")
@@ -83,11 +88,13 @@ def _estimated(rows: DataFrame, sets: Sequence[tuple[int, ...]]) -> dict[tuple[i
     return sizes
 
 
-def _counted(rows: DataFrame, sets: Sequence[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
+def _counted(rows: DataFrame, n_rows: int, sets: Sequence[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
     """How many distinct tuples each set has."""
     counts: dict[tuple[int, ...], int] = {}
     for some in _passes(sets):
         tuples = [F.struct(F.lit(n).alias("set"), F.array(*[f"h{i}" for i in s]).alias("tuple")) for n, s in enumerate(some)]
-        distinct = rows.select(F.inline(F.array(*tuples))).distinct()
+        # Nearly all tuples differ, so they are dealt to their tasks first instead of being combined before that.
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-n_rows * len(some) // TUPLES_PER_TASK))
+        distinct = rows.select(F.inline(F.array(*tuples))).repartition(tasks, "set", "tuple").distinct()
         counts |= {some[r["set"]]: r["count"] for r in distinct.groupBy("set").count().collect()}
     return counts

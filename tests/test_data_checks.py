@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salescope import jobs
+from salescope.operators import near_keys as near_key_module
 from salescope.operators.audits import audit_date_columns, measure_distribution
 from salescope.operators.labels import suggest_labels
 from salescope.operators.near_keys import near_keys
@@ -103,3 +104,12 @@ def test_period_sizes_lie_within_two_percent(spark, folder):
     assert len(found) == len(exact) == 300
     for first, last, n in exact:
         assert abs(found[first, last] - n) <= 0.02 * n
+
+
+def test_near_keys_deal_large_tables_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_key_module, "ROWS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(near_key_module, "run_folder", lambda *_: str(tmp_path / "rows"))
+    table = spark.range(2_000).selectExpr("id a", "id % 7 b", "id % 11 c")
+    assert [tuple(r) for r in near_keys(table).collect()] == [("a", 1, 2_000, 2_000)]
+    files = spark.read.parquet(str(tmp_path / "rows")).groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 200
