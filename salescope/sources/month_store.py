@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salescope.functions.columns import null_aware_tuple, q
+from salescope.sources.sinks import small_writer_tasks
 
 MONTH = "mes"
 LOAD = "carga"
@@ -66,7 +67,8 @@ def write_months(rows: DataFrame, path: str, *, sources: DataFrame | None = None
     load = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     folder = f"{path}/lines/{LOAD}={load}"
     # A month too large for one task is split over several.
-    rows.withColumn(MONTH, _folder_name(F.col(MONTH))).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
+    with small_writer_tasks(spark):
+        rows.withColumn(MONTH, _folder_name(F.col(MONTH))).hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(folder)
 
     schema = rows.schema
     days = F.sort_array(F.collect_set(sold_on)) if sold_on in rows.columns else F.array().cast("array<date>")

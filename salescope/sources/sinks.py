@@ -7,7 +7,8 @@ touch are rewritten, through dynamic partition overwrite.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,21 @@ from salescope.functions.columns import q
 
 BUCKET = "_bucket"
 
+#: Shuffled bytes that one writer task takes. Tasks sort their rows by folder, which takes many times as much memory.
+WRITER_BYTES = "12m"
+
+
+@contextmanager
+def small_writer_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within it, rebalanced rows are dealt to tasks that take about ``WRITER_BYTES`` each."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, WRITER_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(size, before)
+
 
 def write_keyed_table(df: DataFrame, table: str, path: str, key: Sequence[str], buckets: int = 64) -> DataFrame:
     """Store ``df`` at ``path`` as the catalog table ``table``, bucketed and sorted by ``key``; returns the table.
@@ -37,13 +53,14 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     Rows are rebalanced by the column, so adaptive execution splits a value too large for one
     writer task.
     """
-    (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(column)
-        .parquet(path)
-    )
+    with small_writer_tasks(df.sparkSession):
+        (
+            df.hint("rebalance", column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(path)
+        )
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -42,3 +42,13 @@ def test_sku_upload_csv_keeps_headers_and_blanks(spark, tmp_path):
     assert [(r.numero_fila, r.sku, r["Agrupador (Tipo 2.0)"]) for r in loaded] == [(2, 12345, "Lata ")]
     rejects = {r.numero_fila: r.reason for r in sku_upload.sku_upload_rejects(raw).collect()}
     assert rejects == {3: "non_numeric_sku", 4: "blank_sku"}
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, tmp_path):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    lines = spark.range(0, 600_000, 1, 8).selectExpr("id", "sha2(string(id), 256) text", "'202501' mes")
+    sinks.write_partitioned(lines, str(tmp_path / "lines"), "mes")
+    assert len(list((tmp_path / "lines" / "mes=202501").glob("*.parquet"))) > 1
+    assert sinks.read_table(spark, str(tmp_path / "lines"), lines.schema).distinct().count() == 600_000
+    assert spark.conf.get(size) == before
