@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,6 +93,11 @@ def test_merged_shards_find_overlapping_repeats():
     assert [f.tolist() for f in found] == [[0, 1, 2, 3, 4], [2], []]
 
 
+def test_integers_of_more_than_16_bits_are_sorted_stably():
+    keys = np.array([70_000, 4_464, 0, 70_000, 2**32 - 1, 65_536, 0])
+    assert bwt_merge.sorted_order(keys).tolist() == [2, 6, 1, 5, 0, 3, 4]
+
+
 def test_base_counts_equal_plain_code(docs):
     found = rows(robust_outliers.judge_texts(docs))
     for row in docs.collect():
