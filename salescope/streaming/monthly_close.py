@@ -33,6 +33,9 @@ PARTIALS = "partials"
 LATE = "late"
 PROGRESS = "progress"
 
+#: Partial sums that one task adds up. It holds them all in memory, so their number must not grow with the loads.
+PARTIALS_PER_TASK = 500_000
+
 
 def close_micros(lateness_days: int) -> Column:
     """The close of a line's sale month as UTC microseconds since the epoch."""
@@ -99,7 +102,9 @@ def monthly_close_totals(spark: SparkSession, out: str, schema: StructType) -> D
         [schema[k] for k in KEYS] + [StructField(m, sum_type(fields[m]), True) for m in CORE_MEASURES.values()]
     )
     partials = spark.read.schema(partial_schema).parquet(f"{out}/{PARTIALS}")
-    return partials.groupBy("cliente_id", "mes", "material_id").agg(
+    # Most keys occur once per batch, so summing them before the shuffle would only take memory.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-partials.count() // PARTIALS_PER_TASK))
+    return partials.repartition(tasks, *KEYS).groupBy("cliente_id", "mes", "material_id").agg(
         *[F.sum(src).cast(sum_type(fields[src])).alias(name) for name, src in CORE_MEASURES.items()]
     )
 

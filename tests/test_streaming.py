@@ -5,9 +5,12 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from salescope.functions.columns import CORE_MEASURES
 from salescope.plans.sql import reference_sql
 from salescope.sources.tables import SALES, read_named
+from salescope.streaming import monthly_close
 from salescope.streaming.ingest import read_ingested, start_fact_ingest
 from salescope.streaming.monthly_close import (
     closed_months,
@@ -74,6 +77,20 @@ def test_monthly_close_matches_sql_whatever_the_batching(spark, tmp_path):
     assert results[0] == results[1] > 0
 
 
+def test_more_partial_sums_are_added_up_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monthly_close, "PARTIALS_PER_TASK", 100, raising=False)
+    measures = list(CORE_MEASURES.values())
+    schema = StructType.fromDDL(", ".join(["cliente_id long", "material_id long", "mes string", *(f"{m} decimal(18,6)" for m in measures)]))
+    for batch in (0, 1):
+        partials = spark.range(4_000).selectExpr("id cliente_id", "1L material_id", "'202503' mes", *(f"cast(1 as decimal(28,6)) {m}" for m in measures))
+        partials.write.parquet(str(tmp_path / f"partials/batch_id={batch}"))
+    totals = monthly_close_totals(spark, str(tmp_path), schema)
+    by_task = totals.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.min("HL").alias("least"), F.max("HL").alias("most")).collect()
+    assert sum(r.n for r in by_task) == 4_000
+    assert max(r.n for r in by_task) < 200
+    assert {r.least for r in by_task} == {r.most for r in by_task} == {2}
+
+
 def test_closed_months_only_after_their_close(spark, tmp_path):
     tables = os.path.join(data_root(), "sf0.01")
     sales = read_named(spark, tables, SALES)
