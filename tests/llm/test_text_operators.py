@@ -88,6 +88,20 @@ def test_repeated_bytes_equal_brute_force(docs, hot_bytes):
         assert found[key].text == kept.decode("utf-8", "ignore")
 
 
+def test_repeated_bytes_are_cut_without_python_batches_of_whole_texts(docs):
+    plan = byte_dedup.remove_repeated_bytes(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" in plan and "MapInPandas" not in plan
+
+
+def test_cut_bytes_are_read_like_python_reads_them(spark):
+    # Corrupted bytes, made up for this test: parts of characters next to each other and to whole ones.
+    parts = [b"a", "é".encode(), "€".encode(), "😀".encode(), b"\xc0", b"\xe0\x80", b"\xed\xa0\x80", b"\xe2\x82", b"\xf0\x9f\x98", b"\x82\xac", b"\xf4\x90", b"\n$1"]
+    drawn = np.random.default_rng(5).integers(0, len(parts), (500, 6))
+    data = [b"", *(b"".join(parts[i] for i in row) for row in drawn)]
+    found = spark.createDataFrame([(bytearray(d),) for d in data], "data binary").select("data", byte_dedup._whole_characters(F.col("data")).alias("text"))
+    assert all(r.text == bytes(r.data).decode("utf-8", "ignore") for r in found.collect())
+
+
 def test_merged_shards_find_overlapping_repeats():
     found = bwt_merge.repeated_starts([b"abababab", b"xxabab", b""], 4, steps=4, shard_bytes=4)
     assert [f.tolist() for f in found] == [[0, 1, 2, 3, 4], [2], []]
